@@ -135,3 +135,39 @@ def actor_revenue(payment: DataFrame, rental: DataFrame, inventory: DataFrame, f
     return actor.select("actor_id", "first_name", "last_name").join(per_actor, "actor_id").select(
         "actor_id", "first_name", "last_name", "films", "payments", "revenue"
     )
+
+
+def sales_by_store(payment: DataFrame, rental: DataFrame, inventory: DataFrame, store: DataFrame, staff: DataFrame,
+                   address: DataFrame, city: DataFrame, country: DataFrame) -> DataFrame:
+    """Total payments per store that owns the rented copy, the store named ``city,country`` and
+    its manager ``first last``; sorted by country, city, store id.
+
+    Payments are summed per rental, then per store, before the store's address and manager are
+    joined, so the dimension joins see one row per store.
+    """
+    per_rental = payment.groupBy("rental_id").agg(F.sum("amount").alias("total"))
+    per_store = (
+        per_rental.join(rental.select("rental_id", "inventory_id"), "rental_id")
+        .join(inventory.select("inventory_id", "store_id"), "inventory_id")
+        .groupBy("store_id")
+        .agg(F.sum("total").alias("total_sales"))
+    )
+    place = (
+        store.select("store_id", "manager_staff_id", "address_id")
+        .join(address.select("address_id", "city_id"), "address_id")
+        .join(city.select("city_id", "city", "country_id"), "city_id")
+        .join(country.select("country_id", "country"), "country_id")
+        .join(staff.select(F.col("staff_id").alias("manager_staff_id"), "first_name", "last_name"), "manager_staff_id")
+    )
+    return (
+        per_store.join(place, "store_id")
+        .select(
+            "store_id",
+            F.concat(F.col("city"), F.lit(","), F.col("country")).alias("store"),
+            F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("manager"),
+            F.col("total_sales").cast(MONEY).alias("total_sales"),
+            "city", "country",
+        )
+        .orderBy("country", "city", "store_id")
+        .drop("city", "country")
+    )

@@ -51,8 +51,14 @@ def film_rules() -> list[Rule]:
     ]
 
 
-RENTAL_RULES = [Rule("return_after_rental", F.col("return_date") >= F.col("rental_date"))]
-PAYMENT_RULES = [Rule("amount_non_negative", F.col("amount") >= 0)]
+def rental_rules() -> list[Rule]:
+    """A rental is not returned before it starts."""
+    return [Rule("return_after_rental", F.col("return_date") >= F.col("rental_date"))]
+
+
+def payment_rules() -> list[Rule]:
+    """A payment amount is not negative."""
+    return [Rule("amount_non_negative", F.col("amount") >= 0)]
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
@@ -123,8 +129,8 @@ def audit_counts(t: dict[str, DataFrame]) -> DataFrame:
         parts.append(orph.agg(F.lit(f"ref:{ref.label}").alias("check_name"),
                               F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations")))
     parts.append(quality.rule_counts(t["film"], film_rules(), "rule:film."))
-    parts.append(quality.rule_counts(t["rental"], RENTAL_RULES, "rule:rental."))
-    parts.append(quality.rule_counts(t["payment"], PAYMENT_RULES, "rule:payment."))
+    parts.append(quality.rule_counts(t["rental"], rental_rules(), "rule:rental."))
+    parts.append(quality.rule_counts(t["payment"], payment_rules(), "rule:payment."))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -146,7 +152,7 @@ def quarantine_rows(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     for ref in _references(t):
         out.setdefault(ref.child_name, []).append(quality.orphan_rows(ref).select(*t[ref.child_name].columns)
                                                   .withColumn("check_name", F.lit(f"ref:{ref.label}")))
-    for name, rules in (("film", film_rules()), ("rental", RENTAL_RULES), ("payment", PAYMENT_RULES)):
+    for name, rules in (("film", film_rules()), ("rental", rental_rules()), ("payment", payment_rules())):
         failed = t[name].withColumn("_failed", F.explode(quality.rule_failures(rules)))
         out.setdefault(name, []).append(failed.withColumn("check_name", F.concat(F.lit(f"rule:{name}."), "_failed"))
                                         .drop("_failed"))
