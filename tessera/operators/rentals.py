@@ -32,8 +32,13 @@ def current_rentals(rental: DataFrame) -> DataFrame:
 
 
 def unique_payments(payment: DataFrame) -> DataFrame:
-    """Payments with re-delivered copies kept once (copies share their ``payment_id``)."""
-    return payment.dropDuplicates(["payment_id"])
+    """Payments with re-delivered copies kept once.
+
+    Copies are identical rows, so a whole-row ``distinct`` keeps exactly one per ``payment_id``;
+    unlike a key-only dedupe it lets a later filter on any column (a date range, say) move below
+    the dedupe and into the Parquet scan, so a one-month report never shuffles the full history.
+    """
+    return payment.distinct()
 
 
 def open_items(current: DataFrame) -> DataFrame:
