@@ -322,13 +322,16 @@ def payment_reconciliation(rental: DataFrame, payment: DataFrame) -> DataFrame:
 
 
 def renter_duplicate_emails(renter: DataFrame) -> DataFrame:
-    """Email addresses (trimmed, lower-cased) held by two or more renters, with their ids."""
+    """Email addresses (trimmed, lower-cased) held by two or more renters, with their ids.
+
+    Distinct (address, id) pairs are formed first; one grouping then counts and lists them, so
+    no distinct-aggregate rewrite multiplies the work.
+    """
     norm = F.lower(F.trim("email"))
+    pairs = renter.where(F.col("email").isNotNull()).select(norm.alias("email_norm"), "customer_id").distinct()
     return (
-        renter.where(F.col("email").isNotNull())
-        .select(norm.alias("email_norm"), "customer_id")
-        .groupBy("email_norm")
-        .agg(F.count_distinct("customer_id").alias("renters"), F.array_sort(F.collect_set("customer_id")).alias("customer_ids"))
+        pairs.groupBy("email_norm")
+        .agg(F.count(F.lit(1)).alias("renters"), F.array_sort(F.collect_list("customer_id")).alias("customer_ids"))
         .where(F.col("renters") >= 2)
     )
 
@@ -336,15 +339,20 @@ def renter_duplicate_emails(renter: DataFrame) -> DataFrame:
 def approx_distinct_renters_by_month(rental: DataFrame, inventory: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per store and month: exact distinct rentals and an estimate of distinct customers.
 
-    ``approx_count_distinct`` keeps a fixed-size HyperLogLog++ sketch per group, so memory stays
-    flat however many customers a month has.  ``rsd`` is the relative standard deviation.
+    ``approx_count_distinct`` keeps one fixed-size HyperLogLog++ sketch per store and month, merged
+    from per-task partial sketches, so memory stays flat however many customers a month has.
+    The exact rental count is a separate distinct-then-count aggregation; mixing the two in one
+    ``agg`` would make Spark regroup by rental and build a sketch per rental.  ``rsd`` is the
+    relative standard deviation of the estimate.
     """
     per_item = rental.select("rental_id", "inventory_id", "customer_id", month_text("rental_date").alias("month"))
     joined = per_item.join(inventory.select("inventory_id", "store_id"), "inventory_id")
-    return joined.groupBy("store_id", "month").agg(
-        F.count_distinct("rental_id").alias("rentals"),
-        F.approx_count_distinct("customer_id", rsd).alias("renters"),
+    renters = joined.groupBy("store_id", "month").agg(F.approx_count_distinct("customer_id", rsd).alias("renters"))
+    rentals = (
+        joined.select("store_id", "month", "rental_id").distinct()
+        .groupBy("store_id", "month").agg(F.count(F.lit(1)).alias("rentals"))
     )
+    return rentals.join(renters, ["store_id", "month"]).select("store_id", "month", "rentals", "renters")
 
 
 def approx_rental_hours_quantiles(rental: DataFrame, inventory: DataFrame, film: DataFrame,
