@@ -23,12 +23,15 @@ MONEY = "decimal(38,2)"
 def current_rentals(rental: DataFrame) -> DataFrame:
     """One row per ``rental_id``: the version with the greatest ``last_update``.
 
-    ``max_by`` over a struct keeps the aggregation partial, so repeated rows collapse before the
-    shuffle on ``rental_id``.  Versions equal in ``rental_id`` and ``last_update`` are copies.
+    Each column is taken with its own ``max_by(column, last_update)``.  Every rental column is
+    fixed-width, so the aggregation stays a hash aggregation with a partial step before the
+    shuffle on ``rental_id`` (a ``max_by`` over a struct would force a sort-based aggregation).
+    Versions equal in ``rental_id`` and ``last_update`` are identical copies, so the per-column
+    picks always come from the same version.
     """
-    others = [c for c in rental.columns if c != "rental_id"]
-    latest = F.max_by(F.struct(*others), F.col("last_update"))
-    return rental.groupBy("rental_id").agg(latest.alias("_v")).select("rental_id", "_v.*")
+    others = [c for c in rental.columns if c not in ("rental_id", "last_update")]
+    latest = [F.max_by(c, "last_update").alias(c) for c in others]
+    return rental.groupBy("rental_id").agg(*latest, F.max("last_update").alias("last_update")).select(*rental.columns)
 
 
 def unique_payments(payment: DataFrame) -> DataFrame:
@@ -198,10 +201,12 @@ def month_end_balances(renter: DataFrame, rental: DataFrame, inventory: DataFram
                        payment: DataFrame, first_month: str = "2021-01", last_month: str = "2024-12") -> DataFrame:
     """Every renter's balance at the end of every month from ``first_month`` to ``last_month``.
 
-    Charges and payments are summed per customer and month (events before the first month fall
-    into it), then a running sum per customer over the months gives the month-end balance.  The
-    renter-by-month grid comes from exploding each renter's month sequence, so no join
-    multiplies rows.
+    Charges and payments are summed per customer and month with partial aggregation (events
+    before the first month fall into it, events after the last are dropped), then each
+    customer's month -> delta map (at most one entry per month) is gathered in one small group.
+    Renters are joined to it once; the months are exploded after the join and the running sum
+    is a window over rows the join has already partitioned by customer, so the
+    renter-by-month grid is never shuffled.
     """
     charges, paid = balance_parts(rental, inventory, film, payment)
     first = F.to_date(F.lit(first_month + "-01"))
@@ -215,22 +220,24 @@ def month_end_balances(renter: DataFrame, rental: DataFrame, inventory: DataFram
         (F.col("fee") + F.col("late_days").cast(MONEY)).cast(MONEY).alias("delta"),
     )
     delta_pays = paid.select("customer_id", bucket("payment_date").alias("m"), (-F.col("amount")).cast(MONEY).alias("delta"))
-    deltas = (
+    per_month = (
         delta_charges.unionByName(delta_pays)
         .where(F.col("m") <= last)
         .groupBy("customer_id", "m")
-        .agg(F.sum("delta").alias("delta"))
+        .agg(F.sum("delta").cast(MONEY).alias("delta"))
     )
-    grid = renter.select(
-        "customer_id", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("m")
+    per_customer = per_month.groupBy("customer_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("m", "delta"))).alias("deltas")
+    )
+    grid = renter.select("customer_id").join(per_customer, "customer_id", "left").select(
+        "customer_id", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("m"),
+        F.coalesce(F.element_at("deltas", F.col("m")), F.lit(0).cast(MONEY)).alias("delta"),
     )
     from pyspark.sql import Window
 
     w = Window.partitionBy("customer_id").orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = F.sum(F.coalesce("delta", F.lit(0).cast(MONEY))).over(w)
-    return grid.join(deltas, ["customer_id", "m"], "left").select(
-        "customer_id", F.date_format("m", "yyyy-MM").alias("month"), running.cast(MONEY).alias("balance")
-    )
+    return grid.select("customer_id", F.date_format("m", "yyyy-MM").alias("month"),
+                       F.sum("delta").over(w).cast(MONEY).alias("balance"))
 
 
 def _check_thresholds(min_count, min_amount) -> None:
