@@ -255,6 +255,25 @@ def close_quantiles_by_year(df: DataFrame, series: Keys = ("Ticker",), date_col:
     )
 
 
+def price_gaps(df: DataFrame, threshold: float = 0.10, series: Keys = ("Ticker",), date_col: str = "Date",
+               open_col: str = "Open", close_col: str = "Close") -> DataFrame:
+    """Trading days whose open moved more than ``threshold`` (as a fraction) away from the
+    previous trading day's close of the same series.
+
+    Exact repeated rows are removed first, so a repeat is not its own previous day; days are
+    ordered by date within each series (missing days are skipped, not filled).  Rows whose open
+    or previous close is null, or whose previous close is 0, have no gap.
+    """
+    w = Window.partitionBy(*_keys(series)).orderBy(F.col(date_col))
+    prev = F.lag(F.col(close_col)).over(w)
+    rows = df.dropDuplicates().select(
+        *_named_keys(series, None), F.col(date_col).alias("date"), prev.alias("prev_close"),
+        F.col(open_col).alias("open"),
+    )
+    gap = F.try_divide(F.col("open"), F.col("prev_close")) - F.lit(1.0)
+    return rows.withColumn("gap", F.when(F.col("prev_close") != 0, gap)).where(F.abs("gap") > F.lit(float(threshold)))
+
+
 def text_lines(df: DataFrame, columns: Sequence[str], sep: str = ",") -> Column:
     """The row as one text line: values in Spark's default text form, joined by ``sep`` with no
     quoting, a null spelled ``null``."""

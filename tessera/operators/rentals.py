@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import hours_between, month_text, overdue_days
+from tessera.functions.columns import hours_between, month_end, month_start_back, month_text, overdue_days
 
 RENTAL_COLUMNS = ("rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update")
 MONEY = "decimal(38,2)"
@@ -146,8 +146,6 @@ def late_returns_by_month(rental: DataFrame, inventory: DataFrame, film: DataFra
 def month_bounds(rental: DataFrame, back_months: int = 3) -> DataFrame:
     """Per rental: the last day of its month and the first day of the month ``back_months``
     earlier."""
-    from tessera.functions.columns import month_end, month_start_back
-
     ids = rental.groupBy("rental_id").agg(F.min("rental_date").alias("rental_date"))
     return ids.select(
         "rental_id", "rental_date",
@@ -233,8 +231,6 @@ def month_end_balances(renter: DataFrame, rental: DataFrame, inventory: DataFram
         "customer_id", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("m"),
         F.coalesce(F.element_at("deltas", F.col("m")), F.lit(0).cast(MONEY)).alias("delta"),
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy("customer_id").orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return grid.select("customer_id", F.date_format("m", "yyyy-MM").alias("month"),
                        F.sum("delta").over(w).cast(MONEY).alias("balance"))

@@ -192,3 +192,17 @@ FROM r
 def approx_monthly_close_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker and year: exact close count, approximate median and 90th percentile."""
     return prices.close_quantiles_by_year(_quotes(spark, tables_dir))
+
+
+def price_gaps(spark: SparkSession, tables_dir: str, threshold: float = 0.10) -> DataFrame:
+    """Days whose open is more than ``threshold`` away from the previous trading day's close."""
+    return prices.price_gaps(_quotes(spark, tables_dir), threshold)
+
+
+PRICE_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM daily_quotes),
+p AS (SELECT Ticker AS ticker, Date AS date, lag(Close) OVER (PARTITION BY Ticker ORDER BY Date) AS prev_close,
+             Open AS open FROM d),
+g AS (SELECT *, CASE WHEN prev_close <> 0 THEN open / prev_close - 1.0 END AS gap FROM p)
+SELECT ticker, date, prev_close, open, gap FROM g WHERE abs(gap) > 0.10
+"""
