@@ -148,39 +148,55 @@ def best_day_per_year(df: DataFrame, series: Keys = ("Ticker",), date_col: str =
     )
 
 
-def _month_window(series: Keys, date_col: str) -> Window:
-    return Window.partitionBy(*_keys(series), month_text(date_col))
+def _month_keys(series: Keys, date_col: str) -> list[Column]:
+    return [*_keys(series), month_text(date_col).alias("_month")]
 
 
 def monthly_rank(df: DataFrame, series: Keys = ("Ticker",), date_col: str = "Date",
                  close_col: str = "Close") -> DataFrame:
     """Every row with the rank of its close within its series' month, lowest first.
 
-    Equal closes share a rank and leave gaps; null closes sort first.
+    Equal closes share a rank and leave gaps; null closes sort first.  The rank of a close is
+    1 plus the number of rows of the month with a lower close, so rows are first counted per
+    distinct close (partial aggregation collapses repeated rows), ranks are computed over those
+    distinct closes (at most one per trading day), and the rank table is joined back to the rows.
+    No window ever holds the raw rows of a month, however many copies a row has.
     """
-    w = _month_window(series, date_col).orderBy(F.col(close_col).asc_nulls_first())
-    return df.select(
-        *_named_keys(series, None),
-        F.col(date_col).alias("date"),
-        F.col(close_col).alias("close"),
-        F.rank().over(w).alias("rank"),
+    keys = _month_keys(series, date_col)
+    names = [*series, "_month"]
+    close = F.col(close_col)
+    counts = df.groupBy(*keys, close.alias("_close")).agg(F.count(F.lit(1)).alias("_n"))
+    w = (Window.partitionBy(*names).orderBy(F.col("_close").asc_nulls_first())
+         .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = counts.select(*names, "_close", (F.lit(1) + F.coalesce(F.sum("_n").over(w), F.lit(0))).cast("int").alias("rank"))
+    rows = df.select(*_keys(series), month_text(date_col).alias("_month"), F.col(date_col), close)
+    cond = [rows[k] == ranks[k] for k in names] + [rows[close_col].eqNullSafe(ranks["_close"])]
+    return rows.join(ranks, cond, "inner").select(
+        *[rows[k].alias(k.lower()) for k in series],
+        rows[date_col].alias("date"), rows[close_col].alias("close"), "rank",
     )
 
 
 def monthly_deviation(df: DataFrame, series: Keys = ("Ticker",), date_col: str = "Date",
                       close_col: str = "Close") -> DataFrame:
     """Every row with its month's mean close, its deviation from it and its distance to the
-    month's maximum close (whole-month window; nulls ignored by the aggregates)."""
-    w = _month_window(series, date_col)
-    close = F.col(close_col)
-    avg = F.avg(close).over(w)
-    return df.select(
-        *_named_keys(series, None),
-        F.col(date_col).alias("date"),
-        close.alias("close"),
-        avg.alias("close_monthly_avg"),
-        (close - avg).alias("deviation"),
-        (close - F.max(close).over(w)).alias("diff_max"),
+    month's maximum close (nulls ignored by the aggregates).
+
+    Month statistics are a partial aggregation joined back to the rows, so a month with many
+    repeated rows never gathers in one window task (the join's hot keys are split by adaptive
+    skew handling).
+    """
+    names = [*series, "_month"]
+    stats = df.groupBy(*_month_keys(series, date_col)).agg(
+        F.avg(close_col).alias("close_monthly_avg"), F.max(close_col).alias("_max")
+    )
+    rows = df.select(*_keys(series), month_text(date_col).alias("_month"), F.col(date_col), F.col(close_col))
+    close = rows[close_col]
+    return rows.join(stats, names, "inner").select(
+        *[F.col(k).alias(k.lower()) for k in series],
+        F.col(date_col).alias("date"), close.alias("close"), "close_monthly_avg",
+        (close - F.col("close_monthly_avg")).alias("deviation"),
+        (close - F.col("_max")).alias("diff_max"),
     )
 
 
