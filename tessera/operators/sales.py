@@ -160,7 +160,7 @@ def sales_by_store(payment: DataFrame, rental: DataFrame, inventory: DataFrame,
         .join(staff.select(F.col("staff_id").alias("manager_staff_id"), "first_name", "last_name"), "manager_staff_id")
     )
     return (
-        per_store.join(place, "store_id")
+        per_store.withColumnRenamed("store_id", "_sid").join(place, F.col("_sid") == F.col("store_id"))
         .select(
             "store_id",
             F.concat(F.col("city"), F.lit(","), F.col("country")).alias("store"),

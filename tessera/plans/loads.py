@@ -8,7 +8,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from tessera.operators import quality, tables
 from tessera.sources import files
@@ -28,11 +28,21 @@ def load_books(spark: SparkSession, path: str, window_start: int = 1950, on_erro
     return tables.typed_books(raw, window_start, on_error)
 
 
-def load_interval_midpoints(spark: SparkSession, path: str, replicas: int = 1, mode: str = "noop") -> DataFrame:
-    """A headed confidence-limit CSV (types inferred), replicated with midpoints by mode."""
+# Declared layout of the confidence-limit CSV: an id and the two limits under their long names.
+LIMITS_SCHEMA = StructType([
+    StructField("id", LongType()), StructField("Lower Confidence Limit", DoubleType()),
+    StructField("Upper Confidence Limit", DoubleType()),
+])
+
+
+def load_interval_midpoints(spark: SparkSession, path: str, replicas: int = 1, mode: str = "noop",
+                            schema: StructType | None = LIMITS_SCHEMA) -> DataFrame:
+    """A headed confidence-limit CSV (declared layout, or inferred types with ``schema=None``),
+    replicated with midpoints by mode."""
     if replicas is None or int(replicas) < 1:
         raise ValueError("replicas must be at least 1")
-    raw = files.read_csv(spark, path, header=True, **{k: v for k, v in files.CSV_ROUND_TRIP.items() if k != "header"})
+    raw = files.read_csv(spark, path, header=True, schema=schema,
+                         **{k: v for k, v in files.CSV_ROUND_TRIP.items() if k != "header"})
     out = tables.interval_midpoints(raw, replicas, mode)
     cols = ["id", "copy", "lcl", "ucl"] + [c for c in ("avg", "lcl2", "ucl2") if c in out.columns]
     return out.select(*[F.col(c).cast("int") if c == "copy" else F.col(c) for c in cols])
