@@ -77,6 +77,25 @@ def test_monthly_rank_ties_gaps_and_nulls_first(spark):
     assert sorted(rows(out, "close", "rank"), key=lambda r: r[1]) == [(None, 1), (5.0, 2), (5.0, 2), (7.0, 4)]
 
 
+def test_monthly_rank_with_a_hot_group_of_copies(spark):
+    hot = [("A", D(2020, 1, 2), 1.0, 9.0, 1.0, 6.0, 1.0, 1)] * 500
+    data = hot + [("A", D(2020, 1, 1), 1.0, 9.0, 1.0, 5.0, 1.0, 1), ("A", D(2020, 1, 3), 1.0, 9.0, 1.0, 7.0, 1.0, 1)]
+    out = prices.monthly_rank(quotes(spark, data))
+    got = out.groupBy("close", "rank").count().orderBy("close").collect()
+    assert [tuple(r) for r in got] == [(5.0, 1, 1), (6.0, 2, 500), (7.0, 502, 1)]
+
+
+def test_price_gaps(spark):
+    data = [("A", D(2020, 1, 1), 10.0, 11.0, 9.0, 10.0, 10.0, 1),
+            ("A", D(2020, 1, 2), 12.0, 13.0, 11.0, 12.5, 12.5, 1),   # +20% gap
+            ("A", D(2020, 1, 2), 12.0, 13.0, 11.0, 12.5, 12.5, 1),   # repeated row
+            ("A", D(2020, 1, 6), 12.0, 13.0, 11.0, 12.0, 12.0, 1),   # -4%: no gap
+            ("A", D(2020, 1, 7), None, 13.0, 11.0, 12.0, 12.0, 1),   # null open
+            ("B", D(2020, 1, 2), 5.0, 6.0, 4.0, 5.0, 5.0, 1)]        # first day of B
+    got = [(r["ticker"], r["date"], r["prev_close"], round(r["gap"], 6)) for r in prices.price_gaps(quotes(spark, data)).collect()]
+    assert got == [("A", D(2020, 1, 2), 10.0, 0.2)]
+
+
 def test_monthly_deviation(spark):
     data = [("A", D(2020, 1, 1), 1.0, 9.0, 1.0, 2.0, 1.0, 1), ("A", D(2020, 1, 2), 1.0, 9.0, 1.0, 4.0, 1.0, 1)]
     out = prices.monthly_deviation(quotes(spark, data)).orderBy("date")
