@@ -213,27 +213,30 @@ def month_end_balances(renter: DataFrame, rental: DataFrame, inventory: DataFram
     def bucket(ts: str) -> Column:
         return F.greatest(F.trunc(F.to_date(ts), "month"), first)
 
+    # Amounts travel as exact integer cents (bigint), so sums and the running window stay in
+    # primitive longs rather than arbitrary-precision decimals; they become decimal(38,2) at the end.
     delta_charges = charges.select(
         "customer_id", bucket("rental_date").alias("m"),
-        (F.col("fee") + F.col("late_days").cast(MONEY)).cast(MONEY).alias("delta"),
+        ((F.col("fee") * 100).cast("bigint") + F.col("late_days") * 100).alias("cents"),
     )
-    delta_pays = paid.select("customer_id", bucket("payment_date").alias("m"), (-F.col("amount")).cast(MONEY).alias("delta"))
+    delta_pays = paid.select("customer_id", bucket("payment_date").alias("m"),
+                             (-(F.col("amount") * 100)).cast("bigint").alias("cents"))
     per_month = (
         delta_charges.unionByName(delta_pays)
         .where(F.col("m") <= last)
         .groupBy("customer_id", "m")
-        .agg(F.sum("delta").cast(MONEY).alias("delta"))
+        .agg(F.sum("cents").alias("cents"))
     )
     per_customer = per_month.groupBy("customer_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("m", "delta"))).alias("deltas")
+        F.map_from_entries(F.collect_list(F.struct("m", "cents"))).alias("deltas")
     )
     grid = renter.select("customer_id").join(per_customer, "customer_id", "left").select(
         "customer_id", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("m"),
-        F.coalesce(F.element_at("deltas", F.col("m")), F.lit(0).cast(MONEY)).alias("delta"),
+        F.coalesce(F.element_at("deltas", F.col("m")), F.lit(0).cast("bigint")).alias("cents"),
     )
     w = Window.partitionBy("customer_id").orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return grid.select("customer_id", F.date_format("m", "yyyy-MM").alias("month"),
-                       F.sum("delta").over(w).cast(MONEY).alias("balance"))
+    balance = (F.sum("cents").over(w).cast("decimal(38,0)") / F.lit(100)).cast(MONEY)
+    return grid.select("customer_id", F.date_format("m", "yyyy-MM").alias("month"), balance.alias("balance"))
 
 
 def _check_thresholds(min_count, min_amount) -> None:

@@ -1,7 +1,9 @@
 """Sales reports: payments traced through rentals and copies to films, categories and stores.
 
 Payments are first summed per rental (and month where needed), then carried along the chain
-rental -> copy -> film, summing again at each step.  Every join therefore sees at most one row
+rental -> copy -> film, summing again at each step.  Amounts travel as exact integer cents
+(bigint), so every level of summing stays in primitive longs, and become decimal(38,2) only in
+the final result.  Every join therefore sees at most one row
 per key and group instead of one per payment, and a hot customer or film never concentrates raw
 payment rows in one task.  ``category`` is a fixed, small table and the only one broadcast.
 """
@@ -15,12 +17,21 @@ from tessera.functions.columns import month_text
 from tessera.operators.rentals import MONEY, current_rentals, unique_payments
 
 
+def _cents(amount: str = "amount"):
+    return (F.col(amount) * 100).cast("bigint")
+
+
+def _money(cents):
+    """Exact integer cents back to decimal(38,2)."""
+    return (cents.cast("decimal(38,0)") / F.lit(100)).cast(MONEY)
+
+
 def _paid_per_rental(payment: DataFrame, by_month: bool) -> DataFrame:
     keys = ["rental_id"] + (["month"] if by_month else [])
     p = unique_payments(payment).where(F.col("rental_id").isNotNull())
     if by_month:
         p = p.withColumn("month", month_text("payment_date"))
-    return p.groupBy(*keys).agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("payments"))
+    return p.groupBy(*keys).agg(F.sum(_cents()).alias("total"), F.count(F.lit(1)).alias("payments"))
 
 
 def _paid_per_film(payment: DataFrame, rental: DataFrame, inventory: DataFrame, by_month: bool) -> DataFrame:
@@ -48,7 +59,7 @@ def _per_category(per_film: DataFrame, film_category: DataFrame, category: DataF
         .agg(F.count(F.lit(1)).alias("_links"))
     )
     return per_film.join(links, "film_id").groupBy("category", *keys).agg(
-        F.sum(F.col("total") * F.col("_links")).cast(MONEY).alias("total"),
+        _money(F.sum(F.col("total") * F.col("_links"))).alias("total"),
         F.sum("payments").cast("bigint").alias("payments"),
     )
 
@@ -75,14 +86,14 @@ def category_monthly_sales(payment: DataFrame, rental: DataFrame, inventory: Dat
 def store_monthly_revenue(payment: DataFrame, rental: DataFrame, inventory: DataFrame) -> DataFrame:
     """Per store (null when the chain to a copy is broken) and payment month: count and total."""
     p = unique_payments(payment).withColumn("month", month_text("payment_date"))
-    per_rental = p.groupBy("rental_id", "month").agg(F.sum("amount").alias("total"), F.count(F.lit(1)).alias("payments"))
+    per_rental = p.groupBy("rental_id", "month").agg(F.sum(_cents()).alias("total"), F.count(F.lit(1)).alias("payments"))
     cur = current_rentals(rental).select("rental_id", "inventory_id")
     stores = inventory.select("inventory_id", "store_id")
     return (
         per_rental.join(cur, "rental_id", "left")
         .join(stores, "inventory_id", "left")
         .groupBy("store_id", "month")
-        .agg(F.sum("payments").cast("bigint").alias("payments"), F.sum("total").cast(MONEY).alias("total"))
+        .agg(F.sum("payments").cast("bigint").alias("payments"), _money(F.sum("total")).alias("total"))
     )
 
 
@@ -130,7 +141,7 @@ def actor_revenue(payment: DataFrame, rental: DataFrame, inventory: DataFrame, f
     per_actor = cast.join(per_film, "film_id").groupBy("actor_id").agg(
         F.count(F.lit(1)).alias("films"),
         F.sum("payments").cast("bigint").alias("payments"),
-        F.sum("total").cast(MONEY).alias("revenue"),
+        _money(F.sum("total")).alias("revenue"),
     )
     return actor.select("actor_id", "first_name", "last_name").join(per_actor, "actor_id").select(
         "actor_id", "first_name", "last_name", "films", "payments", "revenue"
@@ -145,12 +156,12 @@ def sales_by_store(payment: DataFrame, rental: DataFrame, inventory: DataFrame,
     Payments are summed per rental, then per store, before the store's address and manager are
     joined, so the dimension joins see one row per store.
     """
-    per_rental = payment.groupBy("rental_id").agg(F.sum("amount").alias("total"))
+    per_rental = payment.groupBy("rental_id").agg(F.sum(_cents()).alias("total"))
     per_store = (
         per_rental.join(rental.select("rental_id", "inventory_id"), "rental_id")
         .join(inventory.select("inventory_id", "store_id"), "inventory_id")
         .groupBy("store_id")
-        .agg(F.sum("total").alias("total_sales"))
+        .agg(_money(F.sum("total")).alias("total_sales"))
     )
     place = (
         store.select("store_id", "manager_staff_id", "address_id")
@@ -165,7 +176,7 @@ def sales_by_store(payment: DataFrame, rental: DataFrame, inventory: DataFrame,
             "store_id",
             F.concat(F.col("city"), F.lit(","), F.col("country")).alias("store"),
             F.concat(F.col("first_name"), F.lit(" "), F.col("last_name")).alias("manager"),
-            F.col("total_sales").cast(MONEY).alias("total_sales"),
+            "total_sales",
             "city", "country",
         )
         .orderBy("country", "city", "store_id")

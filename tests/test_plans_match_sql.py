@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the same rows as DuckDB running that SQL over
+"""Every job with a plain-SQL statement of its result returns the same rows as DuckDB running that SQL over
 the same Parquet tables (the odd tables hold nulls, repeated rows and repeated keys)."""
 
 from __future__ import annotations
