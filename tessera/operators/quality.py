@@ -33,6 +33,24 @@ def check_rows(df: DataFrame, rules: Sequence[Rule], key: Sequence[str]) -> Data
     return df.select(*key, F.explode(rule_failures(rules)).alias("rule"))
 
 
+def key_and_rule_counts(df: DataFrame, keys: Sequence[str], rules: Sequence[Rule], unique_name: str,
+                        prefix: str = "") -> DataFrame:
+    """One pass over ``df`` for its key check and its row rules: rows are counted per key with
+    the rule failures alongside (partial aggregation before the shuffle), then one global
+    aggregation gives the rows whose key repeats and the rows breaking each rule."""
+    failing = [F.count_if(~F.coalesce(r.holds, F.lit(True))).alias(r.name) for r in rules]
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), *failing)
+    totals = per_key.agg(
+        F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0)).cast("bigint").alias(unique_name),
+        *[F.coalesce(F.sum(r.name), F.lit(0)).cast("bigint").alias(prefix + r.name) for r in rules],
+    )
+    names = [unique_name] + [prefix + r.name for r in rules]
+    slots = [f"_c{i}" for i in range(len(names))]
+    long = totals.toDF(*slots).unpivot([], slots, "_slot", "violations")
+    labels = F.create_map(*[x for slot, n in zip(slots, names) for x in (F.lit(slot), F.lit(n))])
+    return long.select(labels[F.col("_slot")].alias("check_name"), "violations")
+
+
 def rule_counts(df: DataFrame, rules: Sequence[Rule], prefix: str = "") -> DataFrame:
     """Per rule (zero included): rows breaking it, counted in one pass over ``df``."""
     counts = df.agg(*[F.count_if(~F.coalesce(r.holds, F.lit(True))).alias(r.name) for r in rules])
@@ -78,25 +96,33 @@ class Reference:
 
 
 def orphans(ref: Reference) -> DataFrame:
-    """Missing parent values of one reference with the number of child rows naming each.
-
-    Child keys are counted first (partial aggregation collapses a hot key before the shuffle),
-    then anti-joined to the parent keys.
-    """
-    counted = (
-        ref.child.where(F.col(ref.column).isNotNull())
-        .groupBy(F.col(ref.column).alias("_k"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    parents = ref.parent.select(F.col(ref.parent_column).alias("_k"))
-    return counted.join(parents, "_k", "left_anti").select(
-        F.lit(ref.label).alias("reference"), F.col("_k").cast("bigint").alias("missing_value"), "rows"
-    )
+    """Missing parent values of one reference with the number of child rows naming each."""
+    return check_references([ref])
 
 
 def check_references(refs: Sequence[Reference]) -> DataFrame:
-    """Child rows whose non-null key has no parent, per reference and missing value."""
-    return _union_all([orphans(r) for r in refs])
+    """Child rows whose non-null key has no parent, per reference and missing value.
+
+    Child keys are counted first (partial aggregation collapses a hot key before the shuffle).
+    References that point at the same parent column are answered together: their counted keys,
+    tagged with the reference, are unioned and anti-joined to that parent once.
+    """
+    by_parent: dict[tuple[int, str], list[Reference]] = {}
+    for ref in refs:
+        by_parent.setdefault((id(ref.parent), ref.parent_column), []).append(ref)
+    parts = []
+    for group in by_parent.values():
+        counted = _union_all([
+            ref.child.where(F.col(ref.column).isNotNull())
+            .groupBy(F.col(ref.column).cast("bigint").alias("_k"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(ref.label).alias("reference"), "_k", "rows")
+            for ref in group
+        ])
+        parent = group[0].parent.select(F.col(group[0].parent_column).cast("bigint").alias("_k"))
+        parts.append(counted.join(parent, "_k", "left_anti")
+                     .select("reference", F.col("_k").alias("missing_value"), "rows"))
+    return _union_all(parts)
 
 
 def orphan_rows(ref: Reference) -> DataFrame:

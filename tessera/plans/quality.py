@@ -118,19 +118,27 @@ CHECK_REFERENCES_SQL = " UNION ALL ".join(
 
 
 def audit_counts(t: dict[str, DataFrame]) -> DataFrame:
-    """Violations per check over the raw export, every check listed (zero included)."""
+    """Violations per check over the raw export, every check listed (zero included).
+
+    Tables with row rules get their key check and rule checks from one keyed aggregation;
+    references sharing a parent are anti-joined to it once.
+    """
+    rules = {"film": film_rules(), "rental": rental_rules(), "payment": payment_rules()}
     parts = []
     for name, keys in PRIMARY_KEYS:
-        rep = quality.repeated_keys(t[name], list(keys))
-        parts.append(rep.agg(F.lit(f"unique:{name}").alias("check_name"),
-                             F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("violations")))
-    for ref in _references(t):
-        orph = quality.orphans(ref)
-        parts.append(orph.agg(F.lit(f"ref:{ref.label}").alias("check_name"),
-                              F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("violations")))
-    parts.append(quality.rule_counts(t["film"], film_rules(), "rule:film."))
-    parts.append(quality.rule_counts(t["rental"], rental_rules(), "rule:rental."))
-    parts.append(quality.rule_counts(t["payment"], payment_rules(), "rule:payment."))
+        if name in rules:
+            parts.append(quality.key_and_rule_counts(t[name], list(keys), rules[name], f"unique:{name}",
+                                                     f"rule:{name}."))
+        else:
+            rep = quality.repeated_keys(t[name], list(keys))
+            parts.append(rep.agg(F.lit(f"unique:{name}").alias("check_name"),
+                                 F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("violations")))
+    refs = _references(t)
+    orphaned = quality.check_references(refs).groupBy("reference").agg(F.sum("rows").alias("violations"))
+    labels = t["category"].sparkSession.createDataFrame([(r.label,) for r in refs], "reference string")
+    parts.append(F.broadcast(labels).join(orphaned, "reference", "left").select(
+        F.concat(F.lit("ref:"), F.col("reference")).alias("check_name"),
+        F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
