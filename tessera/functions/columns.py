@@ -178,15 +178,24 @@ def normalize_mdy_date(text: ColumnLike, window_start: int = 1950, on_error: str
     return F.when(t.isNull(), F.lit(None).cast("date")).when(matches, built).otherwise(bad.cast("date"))
 
 
+def seconds_between(start: ColumnLike, end: ColumnLike) -> Column:
+    """Exact seconds (with microseconds) from ``start`` to ``end`` as decimal(20,6).
+
+    Both sides are wall-clock timestamps without zone; their difference is a day-time interval,
+    so the result never depends on the session time zone or its daylight-saving changes.
+    """
+    interval = _col(end) - _col(start)
+    return interval.cast("interval second").cast("decimal(20,6)")
+
+
 def whole_days_between(start: ColumnLike, end: ColumnLike) -> Column:
     """Whole 24-hour periods from ``start`` to ``end`` (truncated toward zero), as bigint."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return (micros / F.lit(86_400_000_000)).cast("bigint")
+    return (seconds_between(start, end) / F.lit(86_400)).cast("bigint")
 
 
 def hours_between(start: ColumnLike, end: ColumnLike) -> Column:
     """Fractional hours from ``start`` to ``end``."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)).cast("double") / F.lit(3_600_000_000.0)
+    return seconds_between(start, end).cast("double") / F.lit(3600.0)
 
 
 def overdue_days(rental_date: ColumnLike, return_date: ColumnLike, days_allowed: ColumnLike) -> Column:

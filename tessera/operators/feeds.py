@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import composite_key, element_at_or_null, split_piece
+from tessera.functions.columns import composite_key, element_at_or_null, split_piece, trimmed_upper
 
 CONFORMED_COLUMNS = (
     ("datasetId", "string"), ("name", "string"), ("address1", "string"), ("address2", "string"),
@@ -139,6 +139,6 @@ def feed_problems(union: DataFrame) -> DataFrame:
 
 def establishments_by_city_type(union: DataFrame) -> DataFrame:
     """Per county, normalised city (trimmed, upper case) and type: distinct establishments."""
-    return union.groupBy("county", F.upper(F.trim("city")).alias("city_norm"), "type").agg(
+    return union.groupBy("county", trimmed_upper("city").alias("city_norm"), "type").agg(
         F.count_distinct("datasetId").alias("establishments")
     )

@@ -148,7 +148,8 @@ def fill_defaults(new_rows: DataFrame, defaults: dict[str, Column], id_col: str,
 
 def stamp_updates(df: DataFrame, updates: DataFrame, keys: Sequence[str], at, stamp_col: str = "last_update") -> DataFrame:
     """Apply keyed updates: every matched row takes the update's values and ``stamp_col = at``,
-    changed or not; unmatched rows stay as they are; updates for unknown keys are ignored."""
+    changed or not; unmatched rows stay as they are; updates for unknown keys are ignored.
+    ``at`` is a ``yyyy-MM-dd HH:mm:ss`` text or a naive datetime, read as wall-clock time."""
     changed = [c for c in updates.columns if c not in keys]
     renamed = updates.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in changed], F.lit(True).alias("_matched"))
     joined = df.join(renamed, list(keys), "left")
@@ -158,7 +159,8 @@ def stamp_updates(df: DataFrame, updates: DataFrame, keys: Sequence[str], at, st
         if c in changed:
             cols.append(F.when(matched, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
         elif c == stamp_col:
-            cols.append(F.when(matched, F.lit(at).cast(df.schema[c].dataType)).otherwise(F.col(c)).alias(c))
+            stamp = F.lit(str(at)).cast(df.schema[c].dataType)
+            cols.append(F.when(matched, stamp).otherwise(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
     return joined.select(*cols)

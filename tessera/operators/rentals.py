@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import hours_between, month_end, month_start_back, month_text, overdue_days
+from tessera.functions.columns import (hours_between, month_end, month_start_back, month_text, overdue_days,
+                                      trimmed_lower)
 
 RENTAL_COLUMNS = ("rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update")
 MONEY = "decimal(38,2)"
@@ -155,7 +156,8 @@ def month_bounds(rental: DataFrame, back_months: int = 3) -> DataFrame:
 
 
 def _ts(value: dt.datetime | str) -> Column:
-    return F.lit(value).cast("timestamp_ntz") if isinstance(value, str) else F.lit(value)
+    """A wall-clock timestamp without zone from text or a naive datetime."""
+    return F.lit(str(value)).cast("timestamp_ntz")
 
 
 def balance_parts(rental: DataFrame, inventory: DataFrame, film: DataFrame, payment: DataFrame):
@@ -333,7 +335,7 @@ def renter_duplicate_emails(renter: DataFrame) -> DataFrame:
     Distinct (address, id) pairs are formed first; one grouping then counts and lists them, so
     no distinct-aggregate rewrite multiplies the work.
     """
-    norm = F.lower(F.trim("email"))
+    norm = trimmed_lower("email")
     pairs = renter.where(F.col("email").isNotNull()).select(norm.alias("email_norm"), "customer_id").distinct()
     return (
         pairs.groupBy("email_norm")

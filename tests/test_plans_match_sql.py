@@ -50,3 +50,20 @@ def test_sorted_reports_come_in_report_order(spark, sf001):
     assert_same_rows(rentals.sales_by_category(spark, sf001), con, rentals.SALES_BY_CATEGORY_SQL, ordered=True)
     assert_same_rows(rentals.actor_film_counts(spark, sf001), con, rentals.ACTOR_FILM_COUNTS_SQL, ordered=True)
     assert_same_rows(rentals.preview_rows(spark, sf001), con, rentals.PREVIEW_ROWS_SQL, ordered=True)
+
+
+TIME_SENSITIVE = ["month_close_diff", "customer_balance", "month_end_balances", "rewards_report",
+                  "rewards_all_months", "overdue_days", "inventory_turnover", "late_returns_by_month",
+                  "store_monthly_revenue", "month_bounds"]
+
+
+@pytest.mark.parametrize("name", TIME_SENSITIVE)
+def test_results_do_not_depend_on_the_session_time_zone(spark, cons, name):
+    tables_dir, con = cons["sf0.01"]
+    mod = prices if hasattr(prices, name) else rentals
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same_rows(getattr(mod, name)(spark, tables_dir), con, getattr(mod, name.upper() + "_SQL"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
