@@ -241,6 +241,40 @@ def month_end_balances(renter: DataFrame, rental: DataFrame, inventory: DataFram
     return grid.select("customer_id", F.date_format("m", "yyyy-MM").alias("month"), balance.alias("balance"))
 
 
+def store_utilisation_by_month(rental: DataFrame, inventory: DataFrame, first_month: str = "2021-01",
+                               last_month: str = "2024-12") -> DataFrame:
+    """Per store and month end: copies held, copies out on an open current rental at that
+    moment, and the share out.
+
+    A rental is out at the end of month M when it started before M ended and was not returned
+    before M ended (never returned counts as out).  Each current rental is expanded into the
+    month ends it spans with a generator, clipped to the report's months, so the "open at time t"
+    range condition needs no join between rentals and months.  Copies are counted once per
+    store and month however many of their rentals overlap.
+    """
+    first = F.to_date(F.lit(first_month + "-01"))
+    last = F.to_date(F.lit(last_month + "-01"))
+    cur = current_rentals(rental)
+    start = F.greatest(F.trunc(F.to_date("rental_date"), "month"), first)
+    returned_month = F.trunc(F.to_date("return_date"), "month")
+    stop = F.least(F.coalesce(F.add_months(returned_month, -1), last), last)
+    months = F.when(start <= stop, F.sequence(start, stop, F.expr("INTERVAL 1 MONTH")))
+    out_items = (
+        cur.select("inventory_id", F.explode(months).alias("m"))
+        .distinct()
+        .join(inventory.select("inventory_id", "store_id"), "inventory_id")
+        .groupBy("store_id", "m").agg(F.count(F.lit(1)).alias("out"))
+    )
+    copies = inventory.groupBy("store_id").agg(F.count(F.lit(1)).alias("copies"))
+    grid = copies.select("store_id", "copies", F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("m"))
+    zero = F.lit(0).cast("bigint")
+    return grid.join(out_items, ["store_id", "m"], "left").select(
+        "store_id", F.date_format("m", "yyyy-MM").alias("month"), "copies",
+        F.coalesce("out", zero).alias("out"),
+        (F.coalesce("out", zero) / F.col("copies")).alias("share_out"),
+    )
+
+
 def _check_thresholds(min_count, min_amount) -> None:
     if min_count is None or min_amount is None or min_count <= 0 or min_amount <= 0:
         raise ValueError("min_count and min_amount must both be greater than 0")

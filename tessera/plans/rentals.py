@@ -305,6 +305,26 @@ def approx_rental_hours_quantiles(spark: SparkSession, tables_dir: str) -> DataF
     return rentals.approx_rental_hours_quantiles(rental, inventory, film)
 
 
+def store_utilisation_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per store and month end of the span: copies, copies out, share out."""
+    rental, inventory = _t(spark, tables_dir, "rental", "inventory")
+    return rentals.store_utilisation_by_month(rental, inventory, *RENTAL_SPAN)
+
+
+STORE_UTILISATION_BY_MONTH_SQL = f"""
+WITH {_CUR},
+months AS (SELECT m::DATE AS m FROM generate_series(DATE '2021-01-01', DATE '2024-12-01', INTERVAL 1 MONTH) g(m)),
+o AS (SELECT DISTINCT c.inventory_id, months.m FROM cur c JOIN months
+        ON c.rental_date < months.m + INTERVAL 1 MONTH
+       AND (c.return_date IS NULL OR c.return_date >= months.m + INTERVAL 1 MONTH)),
+n AS (SELECT i.store_id, o.m, count(*) AS out FROM o JOIN inventory i ON o.inventory_id = i.inventory_id GROUP BY 1, 2),
+c AS (SELECT store_id, count(*) AS copies FROM inventory GROUP BY 1)
+SELECT c.store_id, strftime(months.m, '%Y-%m') AS month, c.copies, coalesce(n.out, 0) AS out,
+       coalesce(n.out, 0) / c.copies AS share_out
+FROM c CROSS JOIN months LEFT JOIN n ON n.store_id = c.store_id AND n.m = months.m
+"""
+
+
 # --- sales --------------------------------------------------------------------------------------
 
 _SALES_CHAIN = f"""
