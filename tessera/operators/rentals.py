@@ -344,6 +344,31 @@ def renter_activity_summary(renter: DataFrame, rental: DataFrame, payment: DataF
     )
 
 
+def renter_churn(renter: DataFrame, rental: DataFrame, payment: DataFrame, as_of: dt.datetime | str,
+                 months: int = 6) -> DataFrame:
+    """Renters whose latest rental up to ``as_of`` started more than ``months`` months before it,
+    with that rental's time, their rentals and their payments (count and amount) up to ``as_of``.
+
+    Renters who never rented by ``as_of`` are not listed.  Rentals are current versions and
+    payments unique rows; both are aggregated per customer before joining the renter table.
+    """
+    at = _ts(as_of)
+    cutoff = F.add_months(F.to_date(at), -int(months)).cast("timestamp_ntz")
+    rents = (
+        current_rentals(rental).where(F.col("rental_date") <= at)
+        .groupBy("customer_id").agg(F.max("rental_date").alias("last_rental"), F.count(F.lit(1)).alias("rentals"))
+        .where(F.col("last_rental") < cutoff)
+    )
+    pays = unique_payments(payment).where(F.col("payment_date") <= at).groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum("amount").cast(MONEY).alias("paid")
+    )
+    return renter.select("customer_id").join(rents, "customer_id").join(pays, "customer_id", "left").select(
+        "customer_id", "last_rental", "rentals",
+        F.coalesce("payments", F.lit(0).cast("bigint")).alias("payments"),
+        F.coalesce("paid", F.lit(0).cast(MONEY)).alias("paid"),
+    )
+
+
 def payment_reconciliation(rental: DataFrame, payment: DataFrame) -> DataFrame:
     """Per current rental: its payments, amount paid, whether unpaid, whether any payment
     predates the rental."""

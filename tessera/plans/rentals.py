@@ -263,6 +263,30 @@ FROM renter c LEFT JOIN r ON c.customer_id = r.customer_id LEFT JOIN p ON c.cust
 """
 
 
+CHURN_AS_OF = "2024-07-01 00:00:00"
+CHURN_MONTHS = 6
+
+
+def renter_churn(spark: SparkSession, tables_dir: str, as_of: str = CHURN_AS_OF,
+                 months: int = CHURN_MONTHS) -> DataFrame:
+    """Renters with no rental in the ``months`` months before ``as_of``, and what they paid."""
+    renter, rental, payment = _t(spark, tables_dir, "renter", "rental", "payment")
+    return rentals.renter_churn(renter, rental, payment, as_of, months)
+
+
+RENTER_CHURN_SQL = f"""
+WITH {_CUR}, {_PAY},
+r AS (SELECT customer_id, max(rental_date) AS last_rental, count(*) AS rentals FROM cur
+      WHERE rental_date <= TIMESTAMP '{CHURN_AS_OF}' GROUP BY 1),
+p AS (SELECT customer_id, count(*) AS payments, sum(amount) AS paid FROM pay
+      WHERE payment_date <= TIMESTAMP '{CHURN_AS_OF}' GROUP BY 1)
+SELECT c.customer_id, r.last_rental, r.rentals, coalesce(p.payments, 0) AS payments,
+       CAST(coalesce(p.paid, 0) AS DECIMAL(38,2)) AS paid
+FROM renter c JOIN r ON c.customer_id = r.customer_id LEFT JOIN p ON c.customer_id = p.customer_id
+WHERE r.last_rental < CAST(CAST(TIMESTAMP '{CHURN_AS_OF}' AS DATE) - INTERVAL {CHURN_MONTHS} MONTH AS TIMESTAMP)
+"""
+
+
 def payment_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per current rental: payments, amount paid, unpaid flag, prepaid flag."""
     rental, payment = _t(spark, tables_dir, "rental", "payment")

@@ -325,3 +325,21 @@ def test_hit_ratio_null_when_empty(spark):
     assert (r["hits"], r["total"], r["ratio"]) == (1, 2, 2.0)
     r = tables.hit_ratio(df.where("x > 5"), F.col("x") > 0, scale=4).first()
     assert (r["hits"], r["total"], r["ratio"]) == (0, 0, None)
+
+
+def test_store_utilisation_counts_copies_out_at_month_end(spark):
+    t = T
+    rental = spark.createDataFrame([
+        (1, t(2024, 1, 10), 10, 5, t(2024, 1, 20), 1, t(2024, 1, 20)),   # back within January
+        (2, t(2024, 1, 31, 23), 11, 5, t(2024, 2, 1, 1), 1, t(2024, 2, 1)),  # out at end of January only
+        (3, t(2024, 2, 15), 12, 6, None, 1, t(2024, 2, 15)),              # still out
+        (4, t(2024, 1, 5), 12, 6, t(2024, 1, 1), 1, t(2024, 1, 5)),       # returned before renting
+        (5, t(2024, 1, 5), 11, 7, None, 1, t(2024, 1, 5)),                # open, then returned in March
+        (5, t(2024, 1, 5), 11, 7, t(2024, 3, 2), 1, t(2024, 3, 2)),
+    ], RENTAL)
+    inventory = spark.createDataFrame([(10, 1, 1, t(2020, 1, 1)), (11, 1, 1, t(2020, 1, 1)),
+                                       (12, 2, 1, t(2020, 1, 1)), (13, 2, 2, t(2020, 1, 1))], INVENTORY)
+    out = rentals.store_utilisation_by_month(rental, inventory, "2024-01", "2024-04")
+    got = {(r["store_id"], r["month"]): (r["copies"], r["out"]) for r in out.collect()}
+    assert got == {(1, "2024-01"): (3, 1), (1, "2024-02"): (3, 2), (1, "2024-03"): (3, 1), (1, "2024-04"): (3, 1),
+                   (2, "2024-01"): (1, 0), (2, "2024-02"): (1, 0), (2, "2024-03"): (1, 0), (2, "2024-04"): (1, 0)}
