@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from tessera.operators import catalog, prices, rentals, sales
+from tessera.plans import prices as price_plans
 from tessera.plans import quality as quality_plans
 from tessera.session import work_dir
 from tessera.sources import files, jdbc
@@ -77,17 +78,31 @@ FROM payment
 
 
 def run_quote_feed_audit(spark: SparkSession, quotes: DataFrame, out_path: str) -> DataFrame:
-    """Write clean rows (one per ticker and day) to ``<out>/clean`` and quarantined rows with
-    their reasons to ``<out>/quarantine``; returns the audit rows."""
+    """Write clean rows (one per ticker and day, with how often the feed repeated them) to
+    ``<out>/clean`` and quarantined rows with their reasons to ``<out>/quarantine``; returns the
+    audit rows."""
     audit = prices.quote_audit(quotes)
     value_cols = ["Open", "High", "Low", "Close", "Adj_Close", "Volume"]
-    audit.where(F.col("status") == "clean").select("ticker", "date", *value_cols) \
+    audit.where(F.col("status") == "clean").select("ticker", "date", *value_cols, "copies") \
         .write.mode("errorifexists").parquet(f"{out_path}/clean")
     audit.where(F.col("status") == "quarantined").select("ticker", "date", *value_cols, "copies", "reasons") \
         .write.mode("errorifexists").parquet(f"{out_path}/quarantine")
     return audit.select("ticker", "date", "copies", "reasons", "status")
 
 
+def quote_feed_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quote feed audit run as a job: clean and quarantine tables are written under the work
+    folder, and the result is the two tables read back (one row per distinct quote row with its
+    copies, broken rules and status)."""
+    out = work_dir(spark, "quote-audit")
+    run_quote_feed_audit(spark, read_table(spark, tables_dir, "daily_quotes"), out)
+    clean = spark.read.parquet(f"{out}/clean").select(
+        "ticker", "date", "copies", F.array().cast("array<string>").alias("reasons"), F.lit("clean").alias("status"))
+    bad = spark.read.parquet(f"{out}/quarantine").select(
+        "ticker", "date", "copies", "reasons", F.lit("quarantined").alias("status"))
+    return clean.unionByName(bad)
+
+
 def rental_schema_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The nightly audit of the raw rental export, written under the work folder; returns the
     violations per check."""
@@ -217,3 +232,6 @@ def actor_film_counts_in_database(spark: SparkSession, url: str, properties: Map
     return counts.orderBy(F.col("languages").desc(), F.col("films").desc(), F.col("first_name").asc(),
                           F.col("last_name").asc())
 
+
+
+QUOTE_FEED_AUDIT_SQL = price_plans.QUOTE_FEED_AUDIT_SQL

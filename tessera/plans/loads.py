@@ -28,6 +28,17 @@ def load_books(spark: SparkSession, path: str, window_start: int = 1950, on_erro
     return tables.typed_books(raw, window_start, on_error)
 
 
+def load_delimited_values(spark: SparkSession, path: str, key: str | None = "id") -> DataFrame:
+    """A headerless CSV of values and the delimiter to split each one on (preceded by a ``key``
+    column when given), read with the columns named ``original_value`` and ``separator``, and
+    each value split on its own delimiter taken literally."""
+    names = ([key] if key else []) + ["original_value", "separator"]
+    types = ([f"`{key}` BIGINT"] if key else []) + ["original_value STRING", "separator STRING"]
+    raw = files.read_csv(spark, path, header=False, schema=", ".join(types),
+                         **{k: v for k, v in files.CSV_ROUND_TRIP.items() if k != "header"})
+    return tables.split_values(raw.toDF(*names)).select(*names, "split_values")
+
+
 # Declared layout of the confidence-limit CSV: an id and the two limits under their long names.
 LIMITS_SCHEMA = StructType([
     StructField("id", LongType()), StructField("Lower Confidence Limit", DoubleType()),
