@@ -7,7 +7,6 @@ same results in plain SQL over the tables as views, for checking the jobs agains
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import prices
 from tessera.sources.tables import read_table

@@ -4,7 +4,6 @@ the same Parquet tables (the odd tables hold nulls, repeated rows and repeated k
 from __future__ import annotations
 
 import inspect
-import os
 
 import pytest
 
