@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import month_text
-from tessera.operators.rentals import MONEY, current_rentals, unique_payments
+from tessera.functions.columns import hours_between, month_text
+from tessera.operators.rentals import MONEY, current_rentals, rentals_with_terms, unique_payments
 
 
 def _cents(amount: str = "amount"):
@@ -133,6 +133,35 @@ def film_popularity_by_month(rental: DataFrame, inventory: DataFrame, film: Data
     return ranked.join(film.select("film_id", "title"), "film_id").select("month", "rank", "film_id", "title", "rentals")
 
 
+def category_return_behaviour(rental: DataFrame, inventory: DataFrame, film: DataFrame, film_category: DataFrame,
+                              category: DataFrame) -> DataFrame:
+    """Per film category and month of rental: current rentals, returned ones, mean hours kept
+    and the share of returned rentals that came back late (kept whole days beyond the film's
+    allowance).  A film in two categories counts in both; a repeated category link counts once.
+
+    Rentals are summed per film and month first, then rolled up through the category links.
+    """
+    r = rentals_with_terms(rental, inventory, film)
+    returned = F.col("return_date").isNotNull() & (F.col("return_date") >= F.col("rental_date"))
+    per_film = r.groupBy("film_id", month_text("rental_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("rentals"),
+        F.count_if(returned).alias("returned"),
+        F.sum(F.when(returned, hours_between("rental_date", "return_date"))).alias("hours"),
+        F.count_if(returned & (F.col("late_days") > 0)).alias("late"),
+    )
+    names = F.broadcast(category.select("category_id", F.col("name").alias("category")))
+    links = film_category.select("film_id", "category_id").join(names, "category_id").select("film_id", "category").distinct()
+    per_cat = per_film.join(links, "film_id").groupBy("category", "month").agg(
+        F.sum("rentals").cast("bigint").alias("rentals"), F.sum("returned").cast("bigint").alias("returned"),
+        F.sum("hours").alias("hours"), F.sum("late").cast("bigint").alias("late"),
+    )
+    return per_cat.select(
+        "category", "month", "rentals", "returned",
+        F.try_divide(F.col("hours"), F.col("returned")).alias("mean_hours_kept"),
+        F.try_divide(F.col("late").cast("double"), F.col("returned")).alias("late_share"),
+    )
+
+
 def actor_revenue(payment: DataFrame, rental: DataFrame, inventory: DataFrame, film_actor: DataFrame,
                   actor: DataFrame) -> DataFrame:
     """Payments credited in full to every cast member of the paid film."""

@@ -436,6 +436,26 @@ WHERE rank <= 20
 """
 
 
+def category_return_behaviour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category and month: rentals, returns, mean hours kept and share returned late."""
+    rental, inventory, film, film_category, category = _t(
+        spark, tables_dir, "rental", "inventory", "film", "film_category", "category")
+    return sales.category_return_behaviour(rental, inventory, film, film_category, category)
+
+
+CATEGORY_RETURN_BEHAVIOUR_SQL = f"""
+WITH {_CUR}, {_TERMS},
+links AS (SELECT DISTINCT fc.film_id, c.name AS category FROM film_category fc JOIN category c ON fc.category_id = c.category_id),
+t AS (SELECT *, return_date IS NOT NULL AND return_date >= rental_date AS ret FROM terms)
+SELECT l.category, strftime(t.rental_date, '%Y-%m') AS month, count(*) AS rentals,
+       count(*) FILTER (WHERE ret) AS returned,
+       sum(CASE WHEN ret THEN date_diff('microsecond', rental_date, return_date) / 3600000000.0 END)
+         / nullif(count(*) FILTER (WHERE ret), 0) AS mean_hours_kept,
+       CAST(count(*) FILTER (WHERE ret AND late_days > 0) AS DOUBLE) / nullif(count(*) FILTER (WHERE ret), 0) AS late_share
+FROM t JOIN links l ON t.film_id = l.film_id GROUP BY 1, 2
+"""
+
+
 def actor_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments credited to each actor through the films they appear in."""
     payment, rental, inventory, film_actor, actor = _t(
