@@ -154,8 +154,14 @@ def _fs_and_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+COMMIT_MARKER = "_COMMITTED"
+
+
 def committed_generations(spark: SparkSession, target: str) -> list[int]:
-    """Generation numbers under ``target`` whose write completed (``_SUCCESS`` present)."""
+    """Generation numbers under ``target`` whose merge completed (commit marker present).
+
+    The marker is written by the merge itself after Spark's write has finished, so it does not
+    depend on the cluster writing ``_SUCCESS`` files."""
     fs, root = _fs_and_path(spark, target)
     if not fs.exists(root):
         return []
@@ -163,7 +169,7 @@ def committed_generations(spark: SparkSession, target: str) -> list[int]:
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("gen="):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+            if fs.exists(status.getPath().suffix("/" + COMMIT_MARKER)):
                 gens.append(int(name[4:]))
     return sorted(gens)
 
@@ -180,7 +186,7 @@ def merge_rental_extract(spark: SparkSession, target: str, extract: DataFrame) -
     The result keeps one row per ``rental_id``: the version with the greatest ``last_update``
     across the table and the extract.  That choice is idempotent and order-free, so merging an
     extract twice, or an older version after a newer one, changes nothing.  Each merge writes a
-    new generation folder and commits by its ``_SUCCESS`` marker; an interrupted merge leaves an
+    new generation folder and then commits it with a marker file; an interrupted merge leaves an
     uncommitted folder that readers ignore, and the rerun writes the next generation.  Nothing
     is deleted.  Returns the new current table.
     """
@@ -194,8 +200,10 @@ def merge_rental_extract(spark: SparkSession, target: str, extract: DataFrame) -
     nxt = (gens[-1] if gens else 0) + 1
     while fs.exists(root.suffix(f"/gen={nxt:08d}")):
         nxt += 1
-    merged.write.mode("errorifexists").parquet(f"{target}/gen={nxt:08d}")
-    return spark.read.parquet(f"{target}/gen={nxt:08d}")
+    folder = f"{target}/gen={nxt:08d}"
+    merged.write.mode("errorifexists").parquet(folder)
+    fs.create(root.suffix(f"/gen={nxt:08d}/{COMMIT_MARKER}"), False).close()
+    return spark.read.parquet(folder)
 
 
 def merge_rental_extracts(spark: SparkSession, target: str, extracts: list[DataFrame]) -> DataFrame:
