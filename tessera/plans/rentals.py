@@ -526,7 +526,9 @@ WITH names AS (
   FROM film_actor fa JOIN actor a ON fa.actor_id = a.actor_id GROUP BY fa.film_id)
 SELECT f.film_id AS fid, f.title, f.description, c.name AS category, f.rental_rate AS price, f.length, f.rating,
        n.actors
-FROM film f JOIN film_category fc ON f.film_id = fc.film_id JOIN category c ON fc.category_id = c.category_id
+FROM film f
+JOIN (SELECT DISTINCT fc.film_id, c.name FROM film_category fc JOIN category c ON fc.category_id = c.category_id) c
+  ON f.film_id = c.film_id
 JOIN names n ON f.film_id = n.film_id
 """
 FILM_LIST_SQL = _FILM_LIST_SQL.format(name="a.first_name || ' ' || a.last_name")
