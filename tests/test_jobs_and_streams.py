@@ -113,3 +113,46 @@ def test_rental_stream_keeps_newest_version(spark, scratch):
     streams.start_current_rentals(spark, f"{src}/*", log, ck).awaitTermination()
     out = sorted(tuple(r) for r in streams.items_out_by_store(spark, log, inv).collect())
     assert out == [(1, 0, 0), (2, 1, 1)]
+
+
+def test_price_export_replaces_the_database_table(spark, scratch):
+    csv = os.path.join(scratch, "quotes.csv")
+    with open(csv, "w") as f:
+        # Header capitalised differently from the usual export; the job must not care.
+        f.write("ticker,DATE,open,High,Low,close,Adj_Close,volume\n")
+        f.write("AAAAA,1999-12-30,1.0,2.0,0.5,10.0,10.0,100\n")
+        f.write("AAAAA,2000-01-03,1.0,2.0,0.5,12.0,12.0,100\n")
+        f.write("AAAAA,2000-01-04,1.0,2.0,0.5,,12.0,\n")
+    url = f"jdbc:derby:{scratch}/db;create=true"
+    login = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    for _ in range(2):  # a rerun leaves exactly one copy
+        jobs.run_month_close_diff_export(spark, csv, url, "month_close_diff", defaults=login)
+    from tessera.sources import jdbc
+    back = sorted(tuple(r) for r in jdbc.read_table(spark, url, "month_close_diff", defaults=login).collect())
+    assert back == [("AAAAA", "1999-12", 10.0, 10.0, 10.0, 10.0, 10.0, 10.0),
+                    ("AAAAA", "2000-01", 12.0, 12.0, 12.0, 12.0, 12.0, 12.0)]
+
+
+def test_feed_union_job_from_files(spark, scratch):
+    from tessera.plans import feeds
+    flat = os.path.join(scratch, "flat.csv")
+    with open(flat, "w") as f:
+        f.write("OBJECTID,HSISID,NAME,ADDRESS1,ADDRESS2,CITY,STATE,POSTALCODE,PHONENUMBER,RESTAURANTOPENDATE,"
+                "FACILITYTYPE,PERMITID,X,Y,GEOCODESTATUS\n")
+        f.write('1,0042,"Cafe, the ", 1 Main,,raleigh ,NC,27601,,2019-05-01,Restaurant,7,-78.6,35.8,M\n')
+        f.write("2,0043,Grill,2 Oak,,Cary,,27513-1234,919,2020-01-02,Food Stand,8,,,U\n")
+    nested = os.path.join(scratch, "nested.json")
+    with open(nested, "w") as f:
+        f.write('{"recordid": "a1", "record_timestamp": "2024-01-01T00:00:00", "fields": {"id": "0099", '
+                '"premise_name": "Deli", "premise_state": "NC", "opening_date": "2018-03-04", '
+                '"type_description": "9 - Mobile Food - Cart", "geolocation": [36.0, -78.9]}}\n')
+        f.write('{"recordid": "a2", "record_timestamp": "2024-01-02T00:00:00", "fields": {"id": "0100", '
+                '"premise_name": "Bar", "closing_date": "2021-01-01", "type_description": "Bar", '
+                '"geolocation": [36.1]}}\n')
+    out = feeds.run_feeds_union(spark, flat, nested, os.path.join(scratch, "union"))
+    rows = {r["datasetId"]: r for r in out.collect()}
+    assert set(rows) == {"0042", "0043", "0099", "0100"}
+    assert rows["0042"]["name"] == "Cafe, the " and rows["0042"]["city"] == "raleigh " and rows["0042"]["id"] == "NC_Wake_0042"
+    assert rows["0043"]["id"] is None and rows["0043"]["geoX"] is None and rows["0043"]["zip"] == "27513-1234"
+    assert rows["0099"]["type"] == "Mobile Food" and rows["0099"]["geoY"] == -78.9 and rows["0099"]["county"] == "Durham"
+    assert rows["0100"]["type"] is None and rows["0100"]["geoY"] is None and rows["0100"]["dateEnd"] == dt.date(2021, 1, 1)
