@@ -5,7 +5,8 @@ left off without losing or double counting input.  Row-level outputs go to the f
 commit log makes appends exactly-once).  Aggregates are emitted in update mode through
 ``foreachBatch`` as an append-only changelog tagged with the batch id; the current value of each
 key is the row of its newest batch (:func:`read_changelog`).  A replayed batch re-appends the same
-rows, which the reader collapses, so nothing is ever deleted or overwritten.
+rows, which the reader collapses, so nothing is ever deleted or overwritten; a long changelog is
+compacted into a snapshot (:func:`compact_changelog`) that later reads start from.
 """
 
 from __future__ import annotations
@@ -55,13 +56,33 @@ def changelog_writer(path: str):
     return write
 
 
-def read_changelog(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+def read_changelog(spark: SparkSession, path: str, keys: Sequence[str], snapshot: str | None = None,
+                   keep_batch: bool = False) -> DataFrame:
     """Current value per key: the row from the key's newest batch.  Rows of a replayed batch are
-    identical, so whichever copy ``max_by`` picks is the same."""
+    identical, so whichever copy ``max_by`` picks is the same.
+
+    With a ``snapshot`` written by :func:`compact_changelog`, only batches newer than the snapshot
+    are read from the changelog (each changelog file holds one batch, so Parquet statistics skip
+    the older files) and combined with the snapshot.
+    """
     log = spark.read.parquet(path)
+    if snapshot is not None:
+        snap = spark.read.parquet(snapshot)
+        upto = snap.agg(F.max("_batch")).first()[0]
+        newer = log if upto is None else log.where(F.col("_batch") > F.lit(upto))
+        log = snap.select(*log.columns).unionByName(newer)
     values = [c for c in log.columns if c not in set(keys) | {"_batch"}]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values, "_batch"), F.col("_batch")).alias("_v"))
+    extra = [F.col("_v._batch").alias("_batch")] if keep_batch else []
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], *extra)
+
+
+def compact_changelog(spark: SparkSession, path: str, keys: Sequence[str], snapshot_path: str,
+                      previous: str | None = None) -> None:
+    """Write the newest row of every key, with its batch id, to a fresh ``snapshot_path``
+    (starting from an earlier snapshot when given).  Nothing is deleted; readers pass the newest
+    snapshot to :func:`read_changelog` and skip the batches it covers."""
+    read_changelog(spark, path, keys, snapshot=previous, keep_batch=True).write.mode("errorifexists").parquet(snapshot_path)
 
 
 # --- payments -----------------------------------------------------------------------------------
@@ -96,8 +117,8 @@ def start_payment_daily_totals(spark: SparkSession, source_dir: str, changelog_d
     return _trigger(writer, available_now, interval).start()
 
 
-def payment_daily_totals(spark: SparkSession, changelog_dir: str) -> DataFrame:
-    return read_changelog(spark, changelog_dir, ["day"]).select("day", "payments", "total", "refunds")
+def payment_daily_totals(spark: SparkSession, changelog_dir: str, snapshot: str | None = None) -> DataFrame:
+    return read_changelog(spark, changelog_dir, ["day"], snapshot).select("day", "payments", "total", "refunds")
 
 
 # --- rentals ------------------------------------------------------------------------------------
@@ -117,10 +138,11 @@ def start_current_rentals(spark: SparkSession, source_dir: str, changelog_dir: s
     return _trigger(writer, available_now, interval).start()
 
 
-def items_out_by_store(spark: SparkSession, changelog_dir: str, inventory: DataFrame) -> DataFrame:
+def items_out_by_store(spark: SparkSession, changelog_dir: str, inventory: DataFrame,
+                       snapshot: str | None = None) -> DataFrame:
     """Per store of ``inventory``: distinct copies out now and open current rentals on known
     copies (stores with none out show 0)."""
-    current = read_changelog(spark, changelog_dir, ["rental_id"])
+    current = read_changelog(spark, changelog_dir, ["rental_id"], snapshot)
     open_per_item = (
         current.where(F.col("return_date").isNull())
         .groupBy("inventory_id").agg(F.count(F.lit(1)).alias("open"))
@@ -154,6 +176,6 @@ def start_quote_monthly_summary(spark: SparkSession, source_dir: str, changelog_
     return _trigger(writer, available_now, interval).start()
 
 
-def quote_monthly_summary(spark: SparkSession, changelog_dir: str) -> DataFrame:
-    return read_changelog(spark, changelog_dir, ["ticker", "month"]).select(
+def quote_monthly_summary(spark: SparkSession, changelog_dir: str, snapshot: str | None = None) -> DataFrame:
+    return read_changelog(spark, changelog_dir, ["ticker", "month"], snapshot).select(
         "ticker", "month", "rows", "close_avg", "max_close")

@@ -156,3 +156,18 @@ def test_feed_union_job_from_files(spark, scratch):
     assert rows["0043"]["id"] is None and rows["0043"]["geoX"] is None and rows["0043"]["zip"] == "27513-1234"
     assert rows["0099"]["type"] == "Mobile Food" and rows["0099"]["geoY"] == -78.9 and rows["0099"]["county"] == "Durham"
     assert rows["0100"]["type"] is None and rows["0100"]["geoY"] is None and rows["0100"]["dateEnd"] == dt.date(2021, 1, 1)
+
+
+def test_changelog_compaction_gives_the_same_current_values(spark, scratch):
+    log = os.path.join(scratch, "log")
+    write = streams.changelog_writer(log)
+    batches = [[("a", 1), ("b", 2)], [("a", 3)], [("c", 5)], [("b", 7), ("c", 6)]]
+    for i, rows in enumerate(batches[:3]):
+        write(spark.createDataFrame(rows, "k string, v int"), i)
+    write(spark.createDataFrame(batches[1], "k string, v int"), 1)     # a replayed batch
+    snap = os.path.join(scratch, "snap")
+    streams.compact_changelog(spark, log, ["k"], snap)
+    write(spark.createDataFrame(batches[3], "k string, v int"), 3)
+    full = sorted(tuple(r) for r in streams.read_changelog(spark, log, ["k"]).collect())
+    compacted = sorted(tuple(r) for r in streams.read_changelog(spark, log, ["k"], snapshot=snap).collect())
+    assert full == compacted == [("a", 3), ("b", 7), ("c", 6)]
