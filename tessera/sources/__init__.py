@@ -1,0 +1 @@
+"""Sources and sinks: table folders, files in every supported format, and JDBC databases."""
