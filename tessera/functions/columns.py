@@ -188,6 +188,16 @@ def seconds_between(start: ColumnLike, end: ColumnLike) -> Column:
     return interval.cast("interval second").cast("decimal(20,6)")
 
 
+def time_then_id_key(ts: ColumnLike, ident: ColumnLike) -> Column:
+    """One exact decimal(38,0) that orders rows like the pair (``ts``, ``ident``): microseconds
+    since 1970 (wall clock) times 10^20, plus the bigint id shifted to be non-negative.  Used as
+    a ``max_by`` ordering it keeps the aggregation buffer fixed-width (hash aggregation), where a
+    struct ordering would force a sort-based one."""
+    micros = (seconds_between(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), ts) * 1_000_000).cast("decimal(38,0)")
+    shifted = _col(ident).cast("decimal(38,0)") + F.lit(str(2 ** 63)).cast("decimal(38,0)")
+    return (micros * F.lit(str(10 ** 20)).cast("decimal(38,0)") + shifted).cast("decimal(38,0)")
+
+
 def whole_days_between(start: ColumnLike, end: ColumnLike) -> Column:
     """Whole 24-hour periods from ``start`` to ``end`` (truncated toward zero), as bigint."""
     return (seconds_between(start, end) / F.lit(86_400)).cast("bigint")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import (hours_between, month_end, month_start_back, month_text, overdue_days,
-                                      trimmed_lower)
+                                      time_then_id_key, trimmed_lower)
 
 RENTAL_COLUMNS = ("rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update")
 MONEY = "decimal(38,2)"
@@ -76,7 +76,7 @@ def inventory_holder(inventory: DataFrame, rental: DataFrame) -> DataFrame:
     ``rental_date`` then highest ``rental_id`` wins; null when none is open."""
     current = current_rentals(rental).where(F.col("return_date").isNull())
     holder = current.groupBy("inventory_id").agg(
-        F.max_by("customer_id", F.struct("rental_date", "rental_id")).alias("customer_id")
+        F.max_by("customer_id", time_then_id_key("rental_date", "rental_id")).alias("customer_id")
     )
     return inventory.select("inventory_id").join(holder, "inventory_id", "left")
 

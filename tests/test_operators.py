@@ -343,3 +343,11 @@ def test_store_utilisation_counts_copies_out_at_month_end(spark):
     got = {(r["store_id"], r["month"]): (r["copies"], r["out"]) for r in out.collect()}
     assert got == {(1, "2024-01"): (3, 1), (1, "2024-02"): (3, 2), (1, "2024-03"): (3, 1), (1, "2024-04"): (3, 1),
                    (2, "2024-01"): (1, 0), (2, "2024-02"): (1, 0), (2, "2024-03"): (1, 0), (2, "2024-04"): (1, 0)}
+
+
+def test_time_then_id_key_orders_like_the_pair(spark):
+    pairs = [(T(2024, 1, 1), 5), (T(2024, 1, 1), -7), (T(2024, 1, 1, 0, 0, 0, 1), -9), (T(1969, 12, 31, 23), 10**18),
+             (T(2030, 6, 1), -(2**63)), (T(2024, 1, 1), 2**63 - 1)]
+    df = spark.createDataFrame(pairs, "ts timestamp_ntz, id bigint")
+    got = [(r["ts"], r["id"]) for r in df.orderBy(C.time_then_id_key("ts", "id")).collect()]
+    assert got == sorted(pairs)
