@@ -98,29 +98,50 @@ def pack(found: list[tuple[int, np.ndarray, np.ndarray]], buckets: int, tag: typ
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
 
-def places_by_document(keys: np.ndarray, places: np.ndarray) -> pa.Table:
-    """One row for each run of places of one document."""
-    runs = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
-    offsets = (np.append(runs, len(keys)) * 4).astype(np.int32)
-    data = pa.py_buffer(np.ascontiguousarray(places, np.uint32).tobytes())
-    lists = pa.Array.from_buffers(pa.binary(), len(runs), [None, pa.py_buffer(offsets.tobytes()), data])
-    return pa.table({"key": pa.array(keys[runs], pa.int64()), "places": lists})
+def deal_places(keys: np.ndarray, places: np.ndarray, homes: int) -> pa.Table:
+    """Places dealt to ``homes`` groups of documents, one packed row a group."""
+    home = keys.view(np.uint64) % np.uint64(homes)
+    order = np.argsort(home, kind="stable")
+    used, firsts = np.unique(home[order], return_index=True)
+    rows = []
+    for number, own in zip(used.tolist(), np.split(order, firsts[1:]) if len(used) else []):
+        runs = np.flatnonzero(np.append(True, np.diff(keys[own]) != 0))
+        counts = np.diff(runs, append=len(own)).astype(np.uint32)
+        rows.append((number, planes(places[own]), keys[own[runs]].tobytes(), planes(counts)))
+    kinds = {"home": pa.int32(), "places": pa.binary(), "docs": pa.binary(), "counts": pa.binary()}
+    return pa.table({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(kinds.items())})
+
+
+def unpacked(rows: dict[str, list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """(document, place) of every packed place."""
+    places = np.concatenate([from_planes(x, np.uint32) for x in rows["places"]])
+    counts = np.concatenate([from_planes(x, np.uint32) for x in rows["counts"]])
+    return np.repeat(np.concatenate([np.frombuffer(x, np.int64) for x in rows["docs"]]), counts), places
+
 
+def places_by_document(table: pa.Table) -> pa.Table:
+    """One row for each document of a group, with all of its places."""
+    keys, places = unpacked(table.to_pydict())
+    order = np.argsort(keys, kind="stable")
+    keys, places = keys[order], places[order]
+    runs = np.flatnonzero(np.append(True, np.diff(keys) != 0))
+    lists = [places[a:b].tobytes() for a, b in zip(runs, np.append(runs[1:], len(keys)))]
+    return pa.table({"key": pa.array(keys[runs]), "places": pa.array(lists, pa.binary())})
 
-def select_places(packed: DataFrame, tag: type, repeated: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """(key, places) of what ``repeated`` picks from each bucket's (tags, places)."""
+
+def select_places(
+    packed: DataFrame, tag: type, homes: int, repeated: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> DataFrame:
+    """(key, places) of what ``repeated`` picks from each bucket's (tags, places), one row a document."""
 
     def pick(table: pa.Table) -> pa.Table:
         rows = table.to_pydict()
-        tags = np.concatenate([np.frombuffer(x, tag) for x in rows["tags"]])
-        places = np.concatenate([from_planes(x, np.uint32) for x in rows["places"]])
-        counts = np.concatenate([from_planes(x, np.uint32) for x in rows["counts"]])
-        docs = np.concatenate([np.frombuffer(x, np.int64) for x in rows["docs"]])
-        chosen = np.flatnonzero(repeated(tags, places))
-        owners = np.searchsorted(np.cumsum(counts), chosen, side="right")
-        return places_by_document(docs[owners], places[chosen])
+        keys, places = unpacked(rows)
+        chosen = repeated(np.concatenate([np.frombuffer(x, tag) for x in rows["tags"]]), places)
+        return deal_places(keys[chosen], places[chosen], homes)
 
-    return packed.groupBy("bucket").applyInArrow(pick, PLACES)
+    dealt = packed.groupBy("bucket").applyInArrow(pick, "home int, places binary, docs binary, counts binary")
+    return dealt.groupBy("home").applyInArrow(places_by_document, PLACES)
 
 
 def block_hits(block: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
@@ -143,14 +164,12 @@ def several(tags: np.ndarray, _: np.ndarray) -> np.ndarray:
     return counts[back] > 1
 
 
-def near(places: list[bytes] | None, total: int, before: int, after: int) -> np.ndarray:
+def near(places: bytes, total: int, before: int, after: int) -> np.ndarray:
     """Which of ``total`` positions lie from ``before`` positions ahead of a place to ``after`` behind it."""
-    edges = np.zeros(total + 1, np.int32)
-    for data in places or []:
-        found = np.frombuffer(data, np.uint32).astype(np.int64)
-        np.add.at(edges, np.maximum(found - before, 0), 1)
-        np.add.at(edges, np.minimum(found + after + 1, total), -1)
-    return np.cumsum(edges[:-1]) > 0
+    found = np.frombuffer(places, np.uint32).astype(np.int64)
+    opened = np.bincount(np.maximum(found - before, 0), minlength=total + 1)
+    closed = np.bincount(np.minimum(found + after + 1, total), minlength=total + 1)
+    return np.cumsum(opened - closed)[:-1] > 0
 
 
 def remove_repeated_passages(
@@ -196,14 +215,11 @@ def remove_repeated_passages(
         if found:
             yield pack(found, buckets, tag)
 
-    def gathered(places: DataFrame, name: str) -> DataFrame:
-        return places.groupBy(F.col("key").alias("_key")).agg(F.collect_list("places").alias(name))
-
     probes = keyed.select("_key", text).mapInArrow(lambda batches: packed(batches, block, np.uint32), PACKED)
-    hits = gathered(select_places(probes, np.uint32, block_hits(block)), "_hits")
+    hits = select_places(probes, np.uint32, buckets, block_hits(block)).toDF("_key", "_hits")
     # Both joins deal the same columns by the same key, so the texts are shuffled once.
     around = keyed.join(hits, "_key", "left").mapInArrow(lambda batches: packed(batches, window, np.uint64), PACKED)
-    repeats = gathered(select_places(around, np.uint64, several), "_repeats")
+    repeats = select_places(around, np.uint64, buckets, several).toDF("_key", "_repeats")
     joined = keyed.join(repeats, "_key", "left")
     text_at, repeats_at = joined.columns.index(text), joined.columns.index("_repeats")
 

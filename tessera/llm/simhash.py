@@ -122,7 +122,8 @@ def near_duplicates(
     Documents link when their fingerprints differ in at most ``radius`` bits; a component holds all
     that links reach.  Null and empty texts have fingerprint 0 and link like any other.  Repeated rows
     come back as often as they came in.  Rows without an id take part and never name a component.
-    Returns all columns but the text, with ``simhash`` and ``component_id``.
+    Returns all columns but the text, with ``simhash``, ``component`` (the component's own key, a
+    fingerprint) and ``component_id``.
     """
     if radius < 1:
         raise ValueError("radius must be 1 or more")
@@ -131,8 +132,8 @@ def near_duplicates(
     roots = connected_components(close_edges(first.select("simhash"), radius)).withColumnsRenamed({"node": "simhash"})
     placed = first.join(roots, "simhash", "left").withColumn("root", F.coalesce("root", "simhash"))
     named = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    labels = placed.join(named, "root").select("simhash", "component_id")
-    return marked.join(labels, "simhash").select(*marked.columns, "component_id")
+    labels = placed.join(named, "root").select("simhash", F.col("root").alias("component"), "component_id")
+    return marked.join(labels, "simhash").select(*marked.columns, "component", "component_id")
 
 
 def keep_one_of_each(
@@ -146,7 +147,7 @@ def keep_one_of_each(
     key = row_key(F.col(id_column), F.col(text)).alias("key")
     found = near_duplicates(docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"), key), "id", "text", shingle, radius)
     order = F.struct(F.col("id").isNull(), F.col("id"), F.col("key"))
-    keepers = found.groupBy("component_id").agg(F.min(order).alias("first"))
+    keepers = found.groupBy("component").agg(F.min(order).alias("first"))
     copies = found.groupBy("key").agg(F.count("*").alias("copies"))
     keepers = keepers.select("first.key").join(copies, "key")
     keyed = docs.withColumn("_key", key)
