@@ -99,13 +99,18 @@ def capitalize_first(text: ColumnLike) -> Column:
     return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 2_147_483_647)))
 
 
+def trimmed(text: ColumnLike) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+
+
 def trimmed_upper(text: ColumnLike) -> Column:
     """Surrounding white space removed, then upper-cased; null stays null."""
-    return F.upper(F.trim(_col(text)))
+    return F.upper(trimmed(text))
 
 
 def trimmed_lower(text: ColumnLike) -> Column:
-    return F.lower(F.trim(_col(text)))
+    return F.lower(trimmed(text))
 
 
 def join_sorted(values: Column, sep: str = ", ") -> Column:

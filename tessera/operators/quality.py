@@ -148,10 +148,12 @@ def fill_defaults(new_rows: DataFrame, defaults: dict[str, Column], id_col: str,
 
 def stamp_updates(df: DataFrame, updates: DataFrame, keys: Sequence[str], at, stamp_col: str = "last_update") -> DataFrame:
     """Apply keyed updates: every matched row takes the update's values and ``stamp_col = at``,
-    changed or not; unmatched rows stay as they are; updates for unknown keys are ignored.
+    changed or not; unmatched rows stay as they are; updates for unknown keys are ignored; several
+    updates for one key are an error.
     ``at`` is a ``yyyy-MM-dd HH:mm:ss`` text or a naive datetime, read as wall-clock time."""
     changed = [c for c in updates.columns if c not in keys]
-    renamed = updates.select(*keys, *[F.col(c).alias(f"_new_{c}") for c in changed], F.lit(True).alias("_matched"))
+    once = F.when(F.count("*") == 1, F.lit(True)).otherwise(F.raise_error(F.lit("several updates for one key")))
+    renamed = updates.groupBy(*keys).agg(*[F.first(c).alias(f"_new_{c}") for c in changed], once.cast("boolean").alias("_matched"))
     joined = df.join(renamed, list(keys), "left")
     matched = F.col("_matched").isNotNull()
     cols = []

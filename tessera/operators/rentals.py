@@ -353,7 +353,7 @@ def renter_churn(renter: DataFrame, rental: DataFrame, payment: DataFrame, as_of
     payments unique rows; both are aggregated per customer before joining the renter table.
     """
     at = _ts(as_of)
-    cutoff = F.add_months(F.to_date(at), -int(months)).cast("timestamp_ntz")
+    cutoff = at - F.make_ym_interval(F.lit(0), F.lit(int(months)))
     rents = (
         current_rentals(rental).where(F.col("rental_date") <= at)
         .groupBy("customer_id").agg(F.max("rental_date").alias("last_rental"), F.count(F.lit(1)).alias("rentals"))

@@ -10,8 +10,11 @@ partitions being written.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
@@ -19,7 +22,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from tessera.operators import catalog, prices, rentals, sales
 from tessera.plans import prices as price_plans
 from tessera.plans import quality as quality_plans
-from tessera.session import work_dir
+from tessera.session import run_id, work_dir
 from tessera.sources import files, jdbc
 from tessera.sources.tables import read_table
 
@@ -78,29 +81,22 @@ FROM payment
 
 
 def run_quote_feed_audit(spark: SparkSession, quotes: DataFrame, out_path: str) -> DataFrame:
-    """Write clean rows (one per ticker and day, with how often the feed repeated them) to
-    ``<out>/clean`` and quarantined rows with their reasons to ``<out>/quarantine``; returns the
-    audit rows."""
-    audit = prices.quote_audit(quotes)
-    value_cols = ["Open", "High", "Low", "Close", "Adj_Close", "Volume"]
-    audit.where(F.col("status") == "clean").select("ticker", "date", *value_cols, "copies") \
-        .write.mode("errorifexists").parquet(f"{out_path}/clean")
-    audit.where(F.col("status") == "quarantined").select("ticker", "date", *value_cols, "copies", "reasons") \
-        .write.mode("errorifexists").parquet(f"{out_path}/quarantine")
-    return audit.select("ticker", "date", "copies", "reasons", "status")
+    """Audit the quote feed and write one row per distinct quote row, with how often the feed
+    repeated it and the rules it breaks, to ``<out>/run=<id>/status=clean`` or
+    ``status=quarantined``.  Every run has its own folder, so a job that stopped half way can
+    simply run again.  Returns the run's rows, read back."""
+    folder = f"{out_path}/run={run_id()}"
+    prices.quote_audit(quotes).select(
+        "ticker", "date", "Open", "High", "Low", "Close", "Adj_Close", "Volume", "copies", "reasons", "status"
+    ).write.partitionBy("status").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def quote_feed_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quote feed audit run as a job: clean and quarantine tables are written under the work
-    folder, and the result is the two tables read back (one row per distinct quote row with its
-    copies, broken rules and status)."""
-    out = work_dir(spark, "quote-audit")
-    run_quote_feed_audit(spark, read_table(spark, tables_dir, "daily_quotes"), out)
-    clean = spark.read.parquet(f"{out}/clean").select(
-        "ticker", "date", "copies", F.array().cast("array<string>").alias("reasons"), F.lit("clean").alias("status"))
-    bad = spark.read.parquet(f"{out}/quarantine").select(
-        "ticker", "date", "copies", "reasons", F.lit("quarantined").alias("status"))
-    return clean.unionByName(bad)
+    """The quote feed audit run as a job under the work folder: per distinct quote row its copies,
+    broken rules and status."""
+    audit = run_quote_feed_audit(spark, read_table(spark, tables_dir, "daily_quotes"), work_dir(spark, "quote-audit"))
+    return audit.select("ticker", "date", "copies", "reasons", "status")
 
 
 def rental_schema_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,19 +122,28 @@ def reporting_views(t: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def run_reporting_views_refresh(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    """Materialise each reporting view as a Parquet table ``<out>/<view>``; returns one row per
-    view with its row count, read back from what was written."""
+    """Materialise each reporting view as a Parquet table ``<out>/run=<id>/<view>`` and, once all
+    are there, publish the run.  Current rentals are computed once for all views.  Returns one row
+    per view with its row count, read back from what was written."""
     names = ["film", "film_category", "category", "film_actor", "actor", "payment", "rental", "inventory"]
     t = {n: read_table(spark, tables_dir, n) for n in names}
+    run = run_id()
+    folder = f"{out_path}/run={run}"
+    rentals.current_rentals(t["rental"]).write.parquet(f"{folder}/current_rental")
+    t["rental"] = spark.read.parquet(f"{folder}/current_rental")
     counts = []
     for name, view in reporting_views(t).items():
-        view.write.mode("errorifexists").parquet(f"{out_path}/{name}")
-        counts.append(spark.read.parquet(f"{out_path}/{name}").agg(F.lit(name).alias("view"),
-                                                                   F.count(F.lit(1)).alias("rows")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        view.write.parquet(f"{folder}/{name}")
+        counts.append(spark.read.parquet(f"{folder}/{name}").agg(F.lit(name).alias("view"),
+                                                                 F.count(F.lit(1)).alias("rows")))
+    spark.createDataFrame([(run,)], "run string").write.mode("append").parquet(f"{out_path}/published")
+    return reduce(DataFrame.unionByName, counts)
+
+
+def read_published_view(spark: SparkSession, out_path: str, name: str) -> DataFrame:
+    """A reporting view of the newest refresh that finished."""
+    run = spark.read.parquet(f"{out_path}/published").agg(F.max("run")).first()[0]
+    return spark.read.parquet(f"{out_path}/run={run}/{name}")
 
 
 def reporting_views_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,56 +159,75 @@ def _fs_and_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-COMMIT_MARKER = "_COMMITTED"
+NO_MONTH = "none"
 
 
 def committed_generations(spark: SparkSession, target: str) -> list[int]:
-    """Generation numbers under ``target`` whose merge completed (commit marker present).
-
-    The marker is written by the merge itself after Spark's write has finished, so it does not
-    depend on the cluster writing ``_SUCCESS`` files."""
-    fs, root = _fs_and_path(spark, target)
-    if not fs.exists(root):
-        return []
-    gens = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("gen="):
-            if fs.exists(status.getPath().suffix("/" + COMMIT_MARKER)):
-                gens.append(int(name[4:]))
-    return sorted(gens)
+    """Numbers of the merges that finished, oldest first."""
+    fs, log = _fs_and_path(spark, f"{target}/commits")
+    return sorted(int(s.getPath().getName()) for s in fs.listStatus(log)) if fs.exists(log) else []
+
+
+def _month_folders(spark: SparkSession, target: str, generation: int) -> dict[str, str]:
+    """Month -> folder that holds its current rows, as of a generation."""
+    if not generation:
+        return {}
+    fs, path = _fs_and_path(spark, f"{target}/commits/{generation:08d}")
+    stream = fs.open(path)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def _commit(spark: SparkSession, target: str, generation: int, folders: dict[str, str]) -> bool:
+    """Publish a generation; False when another merge has taken the number."""
+    fs, path = _fs_and_path(spark, f"{target}/commits/{generation:08d}")
+    try:
+        stream = fs.create(path, False)
+    except Py4JJavaError as error:
+        if fs.exists(path):
+            return False
+        raise error
+    stream.write(bytearray(json.dumps(folders, sort_keys=True).encode()))
+    stream.close()
+    return True
+
+
+def _read_months(spark: SparkSession, target: str, folders: dict[str, str]) -> DataFrame | None:
+    paths = [f"{target}/data/{folder}/month={month}" for month, folder in sorted(folders.items())]
+    return spark.read.parquet(*paths).select(*rentals.RENTAL_COLUMNS) if paths else None
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest committed generation of a merged table, or None before the first merge."""
-    gens = committed_generations(spark, target)
-    return spark.read.parquet(f"{target}/gen={gens[-1]:08d}") if gens else None
+    """The merged table as of its newest generation, or None before the first merge."""
+    return _read_months(spark, target, _month_folders(spark, target, max(committed_generations(spark, target), default=0)))
 
 
-def merge_rental_extract(spark: SparkSession, target: str, extract: DataFrame) -> DataFrame:
+def merge_rental_extract(spark: SparkSession, target: str, extract: DataFrame) -> DataFrame | None:
     """Merge one rental extract into the keyed current-rental table at ``target``.
 
-    The result keeps one row per ``rental_id``: the version with the greatest ``last_update``
-    across the table and the extract.  That choice is idempotent and order-free, so merging an
-    extract twice, or an older version after a newer one, changes nothing.  Each merge writes a
-    new generation folder and then commits it with a marker file; an interrupted merge leaves an
-    uncommitted folder that readers ignore, and the rerun writes the next generation.  Nothing
-    is deleted.  Returns the new current table.
+    The table keeps one row per ``rental_id``: the version with the greatest ``last_update`` across
+    the table and the extract, so merging an extract twice, or an older version after a newer one,
+    changes nothing.  Rows lie by month of ``rental_date``, which all versions of a rental share;
+    a merge writes only the months that the extract touches and then commits a list of where each
+    month's rows are.  If another merge has committed meanwhile, this one starts again from its
+    result.  An interrupted merge leaves files that no list names.  Returns the new current table.
     """
-    cols = list(rentals.RENTAL_COLUMNS)
-    current = read_current(spark, target)
-    incoming = extract.select(*cols)
-    both = incoming if current is None else current.select(*cols).unionByName(incoming)
-    merged = rentals.current_rentals(both).select(*cols)
-    gens = committed_generations(spark, target)
-    fs, root = _fs_and_path(spark, target)
-    nxt = (gens[-1] if gens else 0) + 1
-    while fs.exists(root.suffix(f"/gen={nxt:08d}")):
-        nxt += 1
-    folder = f"{target}/gen={nxt:08d}"
-    merged.write.mode("errorifexists").parquet(folder)
-    fs.create(root.suffix(f"/gen={nxt:08d}/{COMMIT_MARKER}"), False).close()
-    return spark.read.parquet(folder)
+    month = F.coalesce(F.date_format("rental_date", "yyyy-MM"), F.lit(NO_MONTH))
+    incoming = extract.select(*rentals.RENTAL_COLUMNS)
+    touched = [r[0] for r in incoming.select(month).distinct().collect()]
+    while touched:
+        base = max(committed_generations(spark, target), default=0)
+        folders = _month_folders(spark, target, base)
+        current = _read_months(spark, target, {m: f for m, f in folders.items() if m in touched})
+        both = incoming if current is None else current.unionByName(incoming)
+        folder = run_id()
+        merged = rentals.current_rentals(both).select(*rentals.RENTAL_COLUMNS).withColumn("month", month)
+        merged.hint("rebalance", "month").write.partitionBy("month").parquet(f"{target}/data/{folder}")
+        if _commit(spark, target, base + 1, folders | dict.fromkeys(touched, folder)):
+            break
+    return read_current(spark, target)
 
 
 def merge_rental_extracts(spark: SparkSession, target: str, extracts: list[DataFrame]) -> DataFrame:
@@ -217,29 +241,36 @@ def merge_rental_extracts(spark: SparkSession, target: str, extracts: list[DataF
 def family_films_in_database(spark: SparkSession, url: str, table: str = "FILM",
                              properties: Mapping[str, str] | None = None,
                              defaults: Mapping[str, str] | None = None, **read_options) -> DataFrame:
-    """Family films read through a database subquery, so the filter runs in the database."""
+    """Family films read through a database subquery, so the filter runs in the database.  Databases
+    may ignore trailing spaces when they compare text, so the exact rating is tested again here."""
     sql = (f'SELECT * FROM {table} WHERE "rental_rate" > 1 '
            f"AND CAST(\"rating\" AS VARCHAR(32)) IN ('G', 'PG')")
-    return jdbc.read_query(spark, url, sql, properties=properties, defaults=defaults, **read_options)
+    here = {**(properties or {}), "pushDownPredicate": "false"}
+    found = jdbc.read_query(spark, url, sql, properties=here, defaults=defaults, **read_options)
+    return found.where(F.col("rating").isin("G", "PG"))
+
+
+# Column types under which the cast tables' text can be grouped in a database; longer text fails on write.
+ACTOR_TEXT_TYPES = "first_name VARCHAR(32000), last_name VARCHAR(32000)"
+FILM_TEXT_TYPES = "title VARCHAR(32000)"
 
 
 def actor_film_counts_in_database(spark: SparkSession, url: str, properties: Mapping[str, str] | None = None,
                                   defaults: Mapping[str, str] | None = None) -> DataFrame:
     """Actor film counts computed by the database (joins and grouping in one subquery), sorted
-    here in report order."""
-    sql = ('SELECT CAST(a."first_name" AS VARCHAR(32000)) AS "first_name", '
-           'CAST(a."last_name" AS VARCHAR(32000)) AS "last_name", '
-           'COUNT(DISTINCT CAST(f."title" AS VARCHAR(32000))) AS "films", '
+    here in report order.  Names and titles must be stored as VARCHAR.  They are grouped with a
+    closing character, so that databases that ignore trailing spaces keep ``A`` and ``A `` apart."""
+    first, last, title = (f"CAST({c} || '.' AS VARCHAR(32001))" for c in ('a."first_name"', 'a."last_name"', 'f."title"'))
+    sql = (f'SELECT {first} AS "first_name", {last} AS "last_name", COUNT(DISTINCT {title}) AS "films", '
            'COUNT(DISTINCT f."language_id") AS "languages" '
            'FROM ACTOR a JOIN FILM_ACTOR fa ON a."actor_id" = fa."actor_id" '
            'JOIN FILM f ON fa."film_id" = f."film_id" '
-           'GROUP BY CAST(a."first_name" AS VARCHAR(32000)), CAST(a."last_name" AS VARCHAR(32000))')
+           f"GROUP BY {first}, {last}")
     counts = jdbc.read_query(spark, url, sql, properties=properties, defaults=defaults).select(
-        "first_name", "last_name", F.col("films").cast("bigint").alias("films"),
-        F.col("languages").cast("bigint").alias("languages"))
+        *[F.expr(f"left({c}, length({c}) - 1)").alias(c) for c in ("first_name", "last_name")],
+        F.col("films").cast("bigint").alias("films"), F.col("languages").cast("bigint").alias("languages"))
     return counts.orderBy(F.col("languages").desc(), F.col("films").desc(), F.col("first_name").asc(),
                           F.col("last_name").asc())
 
 
-
 QUOTE_FEED_AUDIT_SQL = price_plans.QUOTE_FEED_AUDIT_SQL

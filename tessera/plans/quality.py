@@ -7,12 +7,14 @@ results in plain SQL.  :func:`run_rental_schema_audit` also writes quarantine an
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import quality
 from tessera.operators.quality import Reference, Rule
+from tessera.session import run_id
 from tessera.sources.tables import read_table
 
 # Primary key of each rental-schema table.
@@ -173,17 +175,33 @@ def quarantine_rows(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return merged
 
 
+def check_names() -> list[str]:
+    """The name of every key, reference and row check."""
+    rules = {"film": film_rules(), "rental": rental_rules(), "payment": payment_rules()}
+    return [
+        *[f"unique:{name}" for name, _ in PRIMARY_KEYS],
+        *[f"ref:{child}.{column}" for child, column, _, _ in FOREIGN_KEYS],
+        *[f"rule:{name}.{rule.name}" for name, own in rules.items() for rule in own],
+    ]
+
+
 def run_rental_schema_audit(spark: SparkSession, tables_dir: str, out_path: str,
                             run_at: dt.datetime | None = None) -> DataFrame:
-    """Nightly audit: write violating rows to ``<out>/quarantine/<table>`` and the per-check
-    counts, stamped with the run time, to ``<out>/audit``.  Returns the audit table read back."""
+    """Nightly audit: write violating rows to ``<out>/quarantine/run=<id>/<table>``, count them per
+    check (checks without violations count zero) and add the counts, stamped with the run time, to
+    the audit table ``<out>/audit``.  Runs add up in that table; returns this run's rows."""
     run_at = run_at or dt.datetime.now().replace(microsecond=0)
-    t = _tables(spark, tables_dir)
-    for name, rows in quarantine_rows(t).items():
-        rows.write.mode("errorifexists").parquet(f"{out_path}/quarantine/{name}")
-    counts = audit_counts(t).withColumn("run_at", F.lit(run_at).cast("timestamp_ntz"))
-    counts.write.mode("errorifexists").parquet(f"{out_path}/audit")
-    return spark.read.parquet(f"{out_path}/audit")
+    run = run_id()
+    broken = []
+    for name, rows in quarantine_rows(_tables(spark, tables_dir)).items():
+        path = f"{out_path}/quarantine/run={run}/{name}"
+        rows.write.parquet(path)
+        broken.append(spark.read.parquet(path).groupBy("check_name").agg(F.count("*").alias("violations")))
+    broken.append(spark.createDataFrame([(name, 0) for name in check_names()], "check_name string, violations bigint"))
+    reduce(DataFrame.unionByName, broken).groupBy("check_name").agg(F.sum("violations").alias("violations")).select(
+        "check_name", "violations", F.lit(run_at).cast("timestamp_ntz").alias("run_at"), F.lit(run).alias("run")
+    ).write.mode("append").parquet(f"{out_path}/audit")
+    return spark.read.parquet(f"{out_path}/audit").where(F.col("run") == run)
 
 
 RENTAL_SCHEMA_AUDIT_COUNTS_SQL = " UNION ALL ".join(

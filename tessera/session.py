@@ -7,6 +7,7 @@ cluster names in ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 import uuid
 
@@ -60,12 +61,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
         if not root:
+            if not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
     return root
 
 
+def run_id() -> str:
+    """A name for one run of a job: later runs sort after earlier ones."""
+    return f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never used folder path under the checkpoint root, for one job's files."""
     root = checkpoint_root(spark).rstrip("/")

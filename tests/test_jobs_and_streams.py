@@ -32,6 +32,24 @@ def test_rental_merge_is_idempotent_and_order_free(spark, scratch):
     assert jobs.committed_generations(spark, target) == [1, 2, 3]
 
 
+def test_interleaved_merges_keep_both_extracts(spark, scratch, monkeypatch):
+    row = lambda key, at: (key, at, 10, 5, None, 1, at)
+    first, second, third = row(1, T(2024, 1, 1)), row(2, T(2024, 1, 9)), row(3, T(2024, 2, 1))
+    target, commit = os.path.join(scratch, "current"), jobs._commit
+    jobs.merge_rental_extract(spark, target, spark.createDataFrame([third], RENTAL))
+
+    def overtaken(*args):
+        monkeypatch.setattr(jobs, "_commit", commit)
+        jobs.merge_rental_extract(spark, target, spark.createDataFrame([second], RENTAL))
+        return commit(*args)
+
+    monkeypatch.setattr(jobs, "_commit", overtaken)
+    out = jobs.merge_rental_extract(spark, target, spark.createDataFrame([first], RENTAL))
+    assert sorted(tuple(r) for r in out.collect()) == [first, second, third]
+    folders = jobs._month_folders(spark, target, 3)
+    assert folders["2024-02"] == jobs._month_folders(spark, target, 1)["2024-02"] != folders["2024-01"]
+
+
 def test_text_export_lines_parse_back(spark, small, scratch):
     out = os.path.join(scratch, "yearly")
     rows = jobs.run_yearly_summary_export(spark, read_table(spark, small, "daily_quotes"), out)
@@ -46,28 +64,30 @@ def test_text_export_lines_parse_back(spark, small, scratch):
 
 def test_quote_audit_job_writes_clean_and_quarantine(spark, odd, scratch):
     quotes = read_table(spark, odd, "daily_quotes")
-    audit = jobs.run_quote_feed_audit(spark, quotes, scratch)
-    clean = spark.read.parquet(f"{scratch}/clean")
-    bad = spark.read.parquet(f"{scratch}/quarantine")
-    assert clean.count() == audit.where("status = 'clean'").count()
+    jobs.run_quote_feed_audit(spark, quotes, scratch)
+    audit = jobs.run_quote_feed_audit(spark, quotes, scratch)  # a second run on the same output
+    clean, bad = audit.where("status = 'clean'"), audit.where("status = 'quarantined'")
     assert clean.groupBy("ticker", "date").count().where("count > 1").count() == 0
     assert bad.where(F.size("reasons") == 0).count() == 0
     assert clean.count() + bad.count() == quotes.distinct().count()
 
 
 def test_rental_audit_writes_quarantine_per_table(spark, odd, scratch):
+    quality.run_rental_schema_audit(spark, odd, scratch, T(2024, 12, 31))
     counts = quality.run_rental_schema_audit(spark, odd, scratch, T(2025, 1, 1))
+    assert spark.read.parquet(f"{scratch}/audit").count() == 50
     assert counts.count() == 25 and counts.where("run_at IS NULL").count() == 0
-    q = spark.read.parquet(f"{scratch}/quarantine/payment")
+    q = spark.read.parquet(f"{scratch}/quarantine/run={counts.first()['run']}/payment")
     by_check = {r["check_name"]: r["violations"] for r in counts.collect()}
     assert q.where("check_name = 'rule:payment.amount_non_negative'").count() == by_check[
         "rule:payment.amount_non_negative"]
 
 
 def test_reporting_views_refresh(spark, small, scratch):
+    jobs.run_reporting_views_refresh(spark, small, scratch)
     out = {r["view"]: r["rows"] for r in jobs.run_reporting_views_refresh(spark, small, scratch).collect()}
     assert set(out) >= {"film_list", "sales_by_category", "film_stock_summary"}
-    assert out["film_stock_summary"] == spark.read.parquet(f"{scratch}/film_stock_summary").count()
+    assert out["film_stock_summary"] == jobs.read_published_view(spark, scratch, "film_stock_summary").count()
 
 
 PAY = "payment_id bigint, customer_id bigint, staff_id int, rental_id bigint, amount decimal(5,2), " \

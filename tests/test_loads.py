@@ -77,3 +77,12 @@ def test_sign_ups_get_defaults_and_fresh_ids(spark):
     assert len(out) == 50 and len(set(ids)) == 50 and min(ids) > 900
     assert all(r["activebool"] and r["active"] == 1 and r["create_date"] == dt.date(2025, 1, 1)
                and r["last_update"] == dt.datetime(2025, 1, 1) for r in out)
+
+
+@pytest.mark.parametrize("value", ["3000000000", "x1"])
+def test_book_ids_that_do_not_fit_stop_the_load(spark, scratch, value):
+    path = os.path.join(scratch, "books.csv")
+    with open(path, "w") as out:
+        out.write(f"id,authorId,title,link,releaseDate\n{value},1,t,l,1/2/03\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        loads.load_books(spark, path).collect()

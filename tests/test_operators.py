@@ -351,3 +351,30 @@ def test_time_then_id_key_orders_like_the_pair(spark):
     df = spark.createDataFrame(pairs, "ts timestamp_ntz, id bigint")
     got = [(r["ts"], r["id"]) for r in df.orderBy(C.time_then_id_key("ts", "id")).collect()]
     assert got == sorted(pairs)
+
+
+def test_text_is_trimmed_of_any_white_space(spark):
+    from tessera.functions import columns
+    row = spark.createDataFrame([("\t a B\u000b\n",)], "t string").select(columns.trimmed_lower("t"), columns.trimmed_upper("t")).first()
+    assert tuple(row) == ("a b", "A B")
+
+
+def test_repeated_update_keys_are_an_error(spark):
+    import pytest
+    from tessera.operators import quality
+    rows = spark.createDataFrame([(1, 2)], "k int, v int")
+    updates = spark.createDataFrame([(1, 3), (1, 4)], "k int, v int")
+    with pytest.raises(Exception, match="several updates for one key"):
+        quality.stamp_updates(rows, updates, ["k"], "2025-01-01 00:00:00").collect()
+
+
+def test_churn_counts_months_from_the_time_of_day(spark):
+    import datetime as dt
+    from tessera.operators import rentals
+    renter = spark.createDataFrame([(1,)], "customer_id long")
+    at = dt.datetime(2024, 1, 1, 9)
+    rental = spark.createDataFrame([(1, at, 1, 1, None, 1, at)], "rental_id long, rental_date timestamp_ntz, inventory_id long, "
+                                   "customer_id long, return_date timestamp_ntz, staff_id int, last_update timestamp_ntz")
+    payment = spark.createDataFrame([], "payment_id long, customer_id long, staff_id int, rental_id long, amount decimal(5,2), payment_date timestamp_ntz")
+    assert rentals.renter_churn(renter, rental, payment, "2024-07-01 12:00:00").count() == 1
+    assert rentals.renter_churn(renter, rental, payment, "2024-07-01 08:00:00").count() == 0
