@@ -271,6 +271,25 @@ def close_quantiles_by_year(df: DataFrame, series: Keys = ("Ticker",), date_col:
     )
 
 
+def volume_profile(df: DataFrame, share: float = 0.9, series: Keys = ("Ticker",), date_col: str = "Date",
+                   volume_col: str = "Volume") -> DataFrame:
+    """Per series and weekday (1 = Monday): days with a volume, their mean and their exact 90th percentile.
+
+    Exact repeated rows count once.  The percentile is a volume that occurred: the one at position
+    ``ceil(share * days)`` in rising order.  Days without a volume only keep their weekday listed.
+    """
+    volume = F.col(volume_col)
+    return (
+        df.distinct()
+        .groupBy(*_named_keys(series, None), (F.weekday(date_col) + 1).alias("weekday"))
+        .agg(
+            F.count(volume).alias("days"),
+            F.avg(volume).alias("avg_volume"),
+            F.expr(f"percentile_disc({float(share)}) WITHIN GROUP (ORDER BY `{volume_col}`)").cast("bigint").alias("p90_volume"),
+        )
+    )
+
+
 def price_gaps(df: DataFrame, threshold: float = 0.10, series: Keys = ("Ticker",), date_col: str = "Date",
                open_col: str = "Open", close_col: str = "Close") -> DataFrame:
     """Trading days whose open moved more than ``threshold`` (as a fraction) away from the

@@ -144,6 +144,31 @@ def late_returns_by_month(rental: DataFrame, inventory: DataFrame, film: DataFra
     )
 
 
+def late_fee_collection(rental: DataFrame, inventory: DataFrame, film: DataFrame, payment: DataFrame) -> DataFrame:
+    """Per month of rental: late fees owed (one unit a late day) against what was paid beyond the rate.
+
+    A rental's excess is the sum of all its payments minus the film's rental rate, at least 0; what is
+    collected of its fee is the lesser of the two.  Payments without a known rental are not used.
+    """
+    paid = (
+        payment.where(F.col("rental_id").isNotNull()).distinct()
+        .groupBy("rental_id").agg(F.sum("amount").cast(MONEY).alias("paid"))
+    )
+    zero = F.lit(0).cast(MONEY)
+    owed = rentals_with_terms(rental, inventory, film).join(paid, "rental_id", "left").select(
+        month_text("rental_date").alias("month"),
+        F.col("late_days").cast(MONEY).alias("fee"),
+        F.greatest(F.coalesce(F.col("paid") - F.col("rental_rate"), zero), zero).cast(MONEY).alias("excess"),
+    )
+    return owed.groupBy("month").agg(
+        F.count(F.lit(1)).alias("rentals"),
+        F.count_if(F.col("fee") > 0).alias("late_rentals"),
+        F.sum("fee").cast(MONEY).alias("late_fees"),
+        F.sum("excess").cast(MONEY).alias("excess_paid"),
+        F.sum(F.least("fee", "excess")).cast(MONEY).alias("late_fees_paid"),
+    )
+
+
 def month_bounds(rental: DataFrame, back_months: int = 3) -> DataFrame:
     """Per rental: the last day of its month and the first day of the month ``back_months``
     earlier."""

@@ -193,6 +193,22 @@ def approx_monthly_close_quantiles(spark: SparkSession, tables_dir: str) -> Data
     return prices.close_quantiles_by_year(_quotes(spark, tables_dir))
 
 
+def quote_volume_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker and weekday: days with a volume, mean and exact 90th percentile of volume."""
+    return prices.volume_profile(_quotes(spark, tables_dir))
+
+
+QUOTE_VOLUME_PROFILE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM daily_quotes),
+r AS (SELECT Ticker AS ticker, CAST(isodow(Date) AS INTEGER) AS weekday, Volume,
+             row_number() OVER (PARTITION BY Ticker, isodow(Date) ORDER BY Volume NULLS LAST) AS n,
+             count(Volume) OVER (PARTITION BY Ticker, isodow(Date)) AS days FROM d)
+SELECT ticker, weekday, count(Volume) AS days, avg(Volume) AS avg_volume,
+       max(Volume) FILTER (WHERE n = (9 * days + 9) // 10) AS p90_volume
+FROM r GROUP BY 1, 2
+"""
+
+
 def price_gaps(spark: SparkSession, tables_dir: str, threshold: float = 0.10) -> DataFrame:
     """Days whose open is more than ``threshold`` away from the previous trading day's close."""
     return prices.price_gaps(_quotes(spark, tables_dir), threshold)

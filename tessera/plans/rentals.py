@@ -156,6 +156,25 @@ FROM terms GROUP BY 1
 """
 
 
+def late_fee_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of rental: late fees owed, paid beyond the rental rate, and collected."""
+    rental, inventory, film, payment = _t(spark, tables_dir, "rental", "inventory", "film", "payment")
+    return rentals.late_fee_collection(rental, inventory, film, payment)
+
+
+LATE_FEE_COLLECTION_SQL = f"""
+WITH {_CUR}, {_PAY}, {_TERMS},
+p AS (SELECT rental_id, sum(amount) AS paid FROM pay GROUP BY 1),
+o AS (SELECT strftime(rental_date, '%Y-%m') AS month, late_days AS fee,
+             greatest(coalesce(p.paid - t.rental_rate, 0), 0) AS excess
+      FROM terms t LEFT JOIN p ON t.rental_id = p.rental_id)
+SELECT month, count(*) AS rentals, count(*) FILTER (WHERE fee > 0) AS late_rentals,
+       CAST(sum(fee) AS DECIMAL(38,2)) AS late_fees, CAST(sum(excess) AS DECIMAL(38,2)) AS excess_paid,
+       CAST(sum(least(fee, excess)) AS DECIMAL(38,2)) AS late_fees_paid
+FROM o GROUP BY 1
+"""
+
+
 def month_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rental: last day of its month, first day of the month three months back."""
     (rental,) = _t(spark, tables_dir, "rental")

@@ -96,6 +96,13 @@ def test_price_gaps(spark):
     assert got == [("A", D(2020, 1, 2), 10.0, 0.2)]
 
 
+def test_volume_profile_takes_the_nearest_rank(spark):
+    # ten Mondays with volumes 1 to 10, one of them repeated, one Monday and one Tuesday without a volume
+    data = [("A", D(2020, 1, 6) + dt.timedelta(weeks=i), 1.0, 2.0, 1.0, 1.0, 1.0, 10 - i) for i in range(10)]
+    data += [data[0], ("A", D(2020, 6, 1), 1.0, 2.0, 1.0, 1.0, 1.0, None), ("A", D(2020, 6, 2), 1.0, 2.0, 1.0, 1.0, 1.0, None)]
+    assert sorted(rows(prices.volume_profile(quotes(spark, data)))) == [("A", 1, 10, 5.5, 9), ("A", 2, 0, None, None)]
+
+
 def test_monthly_deviation(spark):
     data = [("A", D(2020, 1, 1), 1.0, 9.0, 1.0, 2.0, 1.0, 1), ("A", D(2020, 1, 2), 1.0, 9.0, 1.0, 4.0, 1.0, 1)]
     out = prices.monthly_deviation(quotes(spark, data)).orderBy("date")
@@ -211,6 +218,24 @@ def test_current_versions_and_stock(spark):
     assert sorted(rows(rentals.film_stock_summary(inventory, rental))) == [(100, 1, 2, 1, 1), (101, 2, 1, 0, 1)]
 
 
+def test_late_fees_collected_never_exceed_what_was_owed_or_paid(spark):
+    t0, day = T(2024, 1, 1), dt.timedelta(days=1)
+    rental = spark.createDataFrame([
+        (1, t0, 10, 7, t0 + 5 * day, 1, t0),   # two days late, 5.00 paid at a rate of 2.00
+        (2, t0, 10, 7, t0 + 6 * day, 1, t0),   # three days late, only 1.00 paid
+        (3, t0, 10, 7, t0 + 2 * day, 1, t0),   # in time, paid twice the rate
+        (4, t0, 10, 7, None, 1, t0),           # still out, unpaid
+        (5, t0, 99, 7, None, 1, t0),           # unknown copy
+    ], RENTAL)
+    inventory = spark.createDataFrame([(10, 100, 1, t0)], INVENTORY)
+    film = spark.createDataFrame([(100, 3, Decimal("2.00"), "G")],
+                                 "film_id bigint, rental_duration smallint, rental_rate decimal(4,2), rating string")
+    pay = [(1, 1, "2.00"), (2, 1, "3.00"), (2, 1, "3.00"), (3, 2, "1.00"), (4, 3, "4.00"), (5, None, "9.00"), (6, 77, "9.00")]
+    payment = spark.createDataFrame([(i, r, Decimal(a)) for i, r, a in pay], "payment_id bigint, rental_id bigint, amount decimal(5,2)")
+    out = rentals.late_fee_collection(rental, inventory, film, payment)
+    assert rows(out) == [("2024-01", 4, 2, Decimal("5.00"), Decimal("5.00"), Decimal("2.00"))]
+
+
 def test_rewards_thresholds_are_strict(spark):
     renter = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "customer_id bigint, first_name string")
     pay = spark.createDataFrame([
