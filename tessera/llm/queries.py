@@ -76,7 +76,7 @@ def toxicity_scorer(spark: SparkSession, tables_dir: str) -> toxicity.Compressio
     """A scorer learned from the labelled documents that are not held out."""
     labels = read_table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", "toxic")
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return toxicity.fit_scorer(docs.join(labels, "doc_id"))
+    return toxicity.fit_scorer(toxicity.labelled_sample(docs, labels))
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

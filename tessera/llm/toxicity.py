@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField
 
-from tessera.llm.frames import add_columns, utf8
+from tessera.llm.frames import add_columns, stored, utf8
 from tessera.llm.licences import licence_words
 
 LEVEL = 6
@@ -102,19 +102,30 @@ def calibrate(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(beta[0]), float(beta[1])
 
 
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", sample_rows: int = 12000
+) -> DataFrame:
+    """At most ``sample_rows`` random labelled texts, for :func:`fit_scorer`, written once.
+
+    The labels are drawn before any text is read.  So few of them fit into every task, and the texts
+    are picked where they lie instead of being shuffled.  Labels other than 0 and 1 are not drawn.
+    """
+    usable = labels.where(F.col(label).isin(0, 1)).select(key, label)
+    share = min(1.0, sample_rows / max(usable.count(), 1))
+    drawn = usable.sample(share, seed=17).limit(sample_rows)
+    return stored(docs.select(key, text).join(F.broadcast(drawn), key).select(text, label), "labelled-texts")
+
+
 def fit_scorer(
-    labelled: DataFrame, text: str = "text", label: str = "toxic", sample_rows: int = 12000,
+    labelled: DataFrame, text: str = "text", label: str = "toxic",
     toxic_windows: int = 2000, ordinary_windows: int = 4000, least_texts: int = 3, least_ratio: float = 8.0,
 ) -> CompressionScorer:
-    """Learn a scorer from texts with a 0/1 label.
+    """Learn a scorer from a bounded number of texts with a 0/1 label, as :func:`labelled_sample` gives them.
 
-    At most about ``sample_rows`` labelled rows, drawn at random, are learned from.  Their windows and
-    cells are counted by Spark; what reaches the driver are the chosen windows, the cells' rates and one
-    number for each sampled row.  Without any toxic text, every score is close to 0.
+    Their windows and cells are counted by Spark; what reaches the driver are the chosen windows, the
+    cells' rates and one number for each text.  Without any toxic text, every score is close to 0.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(label).isin(0, 1)).select(text, F.col(label).cast("int").alias("toxic"))
-    count = rows.count()
-    rows = rows.sample(min(1.0, sample_rows / max(count, 1)), seed=17)
 
     def distinct_words(batches):
         for batch in batches:

@@ -76,6 +76,14 @@ def test_toxicity_without_anything_to_learn_from(spark):
     assert all(r.score < 0.3 for r in toxicity.score_toxicity(docs, toxicity.fit_scorer(none)).collect())
 
 
+def test_labelled_sample_is_bounded_and_skips_odd_labels(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "concat('text ', id) AS text", "0 AS toxic")
+    labels = spark.range(400).selectExpr("IF(id = 7, NULL, id) AS doc_id", "CAST(IF(id = 8, 5, id % 2) AS INT) AS toxic")
+    assert toxicity.labelled_sample(docs, labels).count() == 298
+    few = toxicity.labelled_sample(docs, labels, sample_rows=50).collect()
+    assert 0 < len(few) <= 50 and all(int(r.text.split()[1]) % 2 == r.toxic for r in few)
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body class="has-sidebar"><header><h1>Site</h1></header>
 <nav><ul><li>Menu</ul></nav><div class="cookie-notice">We use cookies</div><main><article><h1>Head &amp; tail</h1>
 <script>var t="</p>";</script><p>One <b>bold</b>er<br>line<p>Two&nbsp;  <span class="ad">Buy</span> three <a href="x>y">link</a>
