@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
 from tessera.llm.frames import add_columns, stored, utf8
-from tessera.llm.tokens import encoder
+from tessera.llm.tokens import encoder, forget_encoders
 
 DIMENSIONS, CURVE_BITS = 3, 10
 HASHED = 4096
@@ -100,6 +100,7 @@ def pack_documents(
     doc_at = placed.columns.index(id_column)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         for batch in batches:
             owners, rows = [], []
             sizes, begins = batch.column(size_at).to_pylist(), batch.column(start_at).to_pylist()
@@ -132,6 +133,7 @@ def stream_starts(encoded: DataFrame) -> DataFrame:
     ranges = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()
         number, total = TaskContext.get().partitionId(), 0
         for batch in batches:
             sizes = batch.column("_size").to_numpy()

@@ -68,3 +68,8 @@ def encoder(path: str) -> WordEncoder:
     if path not in _ENCODERS:
         _ENCODERS[path] = WordEncoder(path)
     return _ENCODERS[path]
+
+
+def forget_encoders() -> None:
+    """Free the worker's encoders and all words they remember, once no text is left to encode."""
+    _ENCODERS.clear()
