@@ -11,6 +11,17 @@ from pyspark.sql.types import StructField, StructType
 
 from tessera.session import work_dir
 
+#: Bytes of an Arrow batch that are worked on at a time.
+PART_BYTES = 4 << 20
+
+
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``PART_BYTES``, so that what is made from them stays small too."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * PART_BYTES // max(1, batch.nbytes))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
 
 def add_columns(
     df: DataFrame, fields: list[StructField], compute: Callable[[pa.RecordBatch], list[pa.Array]],
@@ -25,7 +36,7 @@ def add_columns(
     names = [df.columns[i] for i in kept] + [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in parts(batches):
             arrays = [batch.column(i) for i in kept] + compute(batch)
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 

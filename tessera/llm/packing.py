@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 
-from tessera.llm.frames import add_columns, stored, utf8
+from tessera.llm.frames import add_columns, parts, stored, utf8
 from tessera.llm.tokens import encoder, forget_encoders
 
 DIMENSIONS, CURVE_BITS = 3, 10
@@ -101,7 +101,7 @@ def pack_documents(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_encoders()
-        for batch in batches:
+        for batch in parts(batches):
             owners, rows = [], []
             sizes, begins = batch.column(size_at).to_pylist(), batch.column(start_at).to_pylist()
             for row, (data, size, begin) in enumerate(zip(batch.column(ids_at).to_pylist(), sizes, begins)):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words remembered by each Python worker; further ones are encoded anew each time.
+#: Words remembered by each Python worker, at some 200 bytes each; further ones are encoded anew each time.
 REMEMBERED = 1_000_000
 
 
@@ -27,32 +27,32 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.letters = byte_letters()
+        self.ends = {end: self._model_ids(end) for end in ".,|"}
         self.chunks: dict[bytes, bytes] = {}
-        self.words: dict[str, bytes] = {}
 
     def packed(self, ids: list[int]) -> bytes:
         return np.array(ids, self.kind).tobytes()
 
+    def _model_ids(self, spelled: str) -> bytes:
+        return self.packed([token.id for token in self.tokenizer.model.tokenize(spelled)])
+
+    def _remember(self, chunk: bytes, ids: bytes) -> bytes:
+        if len(self.chunks) < REMEMBERED:
+            self.chunks[chunk] = ids
+        return ids
+
     def _word(self, word: str) -> bytes:
-        found = self.words.get(word)
-        if found is None:
-            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-            found = self.packed([t.id for t in self.tokenizer.model.tokenize(spelled)])
-            if len(self.words) < REMEMBERED:
-                self.words[word] = found
-        return found
+        key = word.encode()
+        spelled = word if word.isascii() else key.decode("latin-1").translate(self.letters)
+        return self.chunks.get(key) or self._remember(key, self._model_ids(spelled))
 
     def _chunk(self, chunk: bytes) -> bytes:
         text = chunk.decode()
-        word, end = (text[:-1], text[-1]) if text[-1] in ".,|" else (text, "")
-        lower = word.lower()
+        end = self.ends.get(text[-1], b"")
+        lower = (text[:-1] if end else text).lower()
         if lower.isalpha() and max(lower) < "ɐ":
-            found = self._word(lower) + (self._word(end) if end else b"")
-        else:
-            found = self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        if len(self.chunks) < REMEMBERED:
-            self.chunks[chunk] = found
-        return found
+            return self._remember(chunk, self._word(lower) + end)
+        return self._remember(chunk, self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids))
 
     def ids(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as packed unsigned integers of type ``kind``."""
