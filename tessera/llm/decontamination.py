@@ -4,12 +4,13 @@ Names, numbers and units become typed placeholders, so a question and its re-par
 the same template.  Non-overlapping blocks of the documents' templates are hash-joined with every
 window of the questions' templates; the documents that hit are then compared window by window, and
 the values that fill a template's slots must map consistently from the question to the document.
+A capital may stand for a name or only for the start of a sentence, so texts are read in several ways.
 Everything runs as DataFrame expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.frames import row_key
@@ -24,19 +25,31 @@ UNITS = (
     "weeks month months year years cent cents dollar dollars euro euros percent degree degrees"
 ).split()
 NAME, NUMBER, UNIT = "\u0001", "\u0002", "\u0003"
+#: Marks a capitalised word that may be a name or just begin a sentence.
+START = "\u0004"
 
 
 def plain_words(text: Column) -> Column:
-    """Words in lower case, joined by one space; a capitalised word inside a sentence is marked as a name."""
-    marked = F.regexp_replace(text, r"(?=\p{Lu})(?<=[\p{Ll}\d,;] )", NAME)
-    return F.trim(F.regexp_replace(F.lower(marked), r"[^\p{L}\p{N}" + NAME + "]+", " "))
+    """Words in lower case, joined by one space, with marks before capitalised ones; numbers keep their separators."""
+    inside = F.regexp_replace(text, r"(?=\p{Lu})(?<=[\p{Ll}\d,;] )", NAME)
+    marked = F.regexp_replace(inside, r"(?=\p{Lu})(?<![\p{L}\p{N}" + NAME + "])", START)
+    between = r"(?:[^\p{L}\p{N}.," + NAME + START + r"]|(?<!\d)[.,]|[.,](?!\d))+"
+    return F.trim(F.regexp_replace(F.lower(marked), between, " "))
+
+
+def readings(words: Column) -> list[Column]:
+    """The words with every capitalised one as a name, with only those inside sentences, and with none.
+
+    The first finds other names anywhere; the others find copies whose capitals or separators differ.
+    """
+    return [F.translate(words, START, NAME), F.translate(words, ".," + START, "  "), F.translate(words, ".," + START + NAME, "  ")]
 
 
 def template(words: Column) -> Column:
     """The words with a placeholder for every name, number and unit after a number."""
     named = F.regexp_replace(words, NAME + r"\S*", NAME)
     measured = F.regexp_replace(named, r"(?<=\d )(?:" + "|".join(sorted(UNITS, key=len, reverse=True)) + r")(?= |$)", UNIT)
-    return F.regexp_replace(measured, r"(?<![^ ])\d+(?= |$)", NUMBER)
+    return F.regexp_replace(measured, r"(?<![^ ])\d[\d.,]*(?= |$)", NUMBER)
 
 
 def windows(df: DataFrame, *keys: str) -> DataFrame:
@@ -62,32 +75,38 @@ def find_leaks(
     words are not searched; repeated rows give one result.  Other columns are ignored.
     """
     # Items may repeat an id with another text, so a question is known by both.
-    items = benchmark.select(F.col(item_column).alias("item"), plain_words(F.col(item_text)).alias("words")).distinct()
+    items = benchmark.select(F.col(item_column).alias("item"), plain_words(F.col(item_text)).alias("words"))
+    items = items.select("item", F.explode(F.array(*readings(F.col("words")))).alias("words")).distinct()
     items = items.where(F.size(F.split("words", " ")) >= LEAST_WORDS).withColumn("question", F.xxhash64("item", "words"))
     asked = windows(items, "item", "question").withColumn("hash", F.xxhash64(F.array_join("shape", " ")))
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"), row_key(F.col(id_column), F.col(text)).alias("key"))
 
     # A share of 0.8 leaves a run of matching windows as long as a block, so one block lies in it whole.
-    blocks = F.regexp_extract_all(template(plain_words(F.col("text"))), F.lit(r"(?:\S++ ){%d}\S++" % (WINDOW - 1)), F.lit(0))
+    block = F.lit(r"(?:\S++ ){%d}\S++" % (WINDOW - 1))
+    blocks = F.array_distinct(F.concat(*(F.regexp_extract_all(template(w), block, F.lit(0)) for w in readings(F.col("words")))))
     anchors = asked.where(F.exists("shape", lambda w: w.rlike(r"\p{L}"))).select("hash").distinct()
     suspects = (
         # An outer explode: a plain one makes Spark compute the blocks once more, to filter empty lists.
-        rows.select("key", F.explode_outer(blocks).alias("block"))
+        rows.select("key", plain_words(F.col("text")).alias("words"))
+        .select("key", F.explode_outer(blocks).alias("block"))
         .select("key", F.xxhash64("block").alias("hash"))
         .join(anchors, "hash", "left_semi")
         .select("key")
         .distinct()
     )
-    held = windows(
-        rows.join(suspects, "key", "left_semi").select("id", "key", plain_words(F.col("text")).alias("words")), "id", "key"
-    )
-    held = held.select("id", "key", "filled", F.xxhash64(F.array_join("shape", " ")).alias("hash")).distinct()
+    suspected = rows.join(suspects, "key", "left_semi").select("id", "key", plain_words(F.col("text")).alias("words"))
+    held = windows(suspected.select("id", "key", F.explode(F.array(*readings(F.col("words")))).alias("words")), "id", "key")
+    held = held.select("id", "key", F.col("place").alias("at"), "filled", F.xxhash64(F.array_join("shape", " ")).alias("hash")).distinct()
 
-    # Where several places of a document fit a window, the one with the question's own values counts.
+    # Where several places of a document fit a window, the one with the question's own values counts, or else
+    # the one that lines up with most of the question's other windows.
     same = F.col("filled") == F.col("asked")
-    match = F.max(F.struct(same.alias("same"), "filled")).alias("best")
+    aligned = Window.partitionBy("id", "key", "question", "shift")
+    match = F.max(F.struct(same.alias("same"), "aligned", "shift", "filled")).alias("best")
     pairs = (
         held.join(asked.select("item", "question", "place", "hash", "shape", F.col("filled").alias("asked")), "hash")
+        .withColumn("shift", F.col("at") - F.col("place"))
+        .withColumn("aligned", F.count("*").over(aligned))
         .groupBy("id", "key", "item", "question", "place", "shape", "asked")
         .agg(match)
     )
@@ -111,7 +130,8 @@ def find_leaks(
         .where(F.col("similarity") >= similarity)
         .where(values >= similarity * F.size("slots"))
         .groupBy("id", "key", "item")
-        .agg(F.max("similarity").alias("similarity"), F.min(~F.col("verbatim")).alias("changed"))
+        .agg(F.max(F.struct("similarity", "verbatim")).alias("best"))
+        .select("id", "key", "item", "best.similarity", (~F.col("best.verbatim")).alias("changed"))
     )
 
 

@@ -72,6 +72,23 @@ def test_reworded_slots_are_found_and_inconsistent_ones_are_not(spark):
     assert decontamination.find_leaks(docs.limit(0), items).count() == decontamination.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_names_that_begin_sentences_and_numbers_with_separators_are_slots(spark):
+    asked = [
+        "Tom has 5 apples. Mary has 3 apples. How many apples do they have in total?",
+        "A tank holds 1,200 litres and loses 2.5 litres an hour, when is it half empty?",
+    ]
+    texts = [
+        "Ben has 7 apples. Lucy has 4 apples. How many apples do they have in total?",
+        "A tank holds 950 litres and loses 3 litres an hour, when is it half empty?",
+        asked[0].lower(), asked[0].upper(), asked[1].replace("A tank", "So a tank"),
+        "Ben has 7 apples. Lucy has 4 pears. How many plums do we need in total?",
+    ]
+    docs = spark.createDataFrame([(i, f"These words are made up. {t} Nothing else.") for i, t in enumerate(texts)], "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    got = {r.id: (r.item, r.changed) for r in decontamination.find_leaks(docs, items).collect()}
+    assert got == {0: (0, True), 1: (1, True), 2: (0, False), 3: (0, False), 4: (1, False)}
+
+
 def test_every_verbatim_question_is_found(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     flat = lambda t: " ".join((t or "").split())
