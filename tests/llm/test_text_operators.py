@@ -95,6 +95,16 @@ def test_page_text_by_markup():
     assert " ".join(article) == "Head & tail One bolder line Two three link"
 
 
+@pytest.mark.parametrize("around", [
+    '<div class="layout has-sidebar">%s</div>', "<form action=x>%s</form>", '<section id="page-with-comments">%s</section>',
+    '<main><div class="has-sidebar">%s</div></main>', '<form><div class="no-banner">%s</div></form>',
+])
+def test_containers_that_hold_an_article_are_no_surroundings(around):
+    inner = '<nav>Menu</nav><article><p>Own text</p><div class="share">Share</div></article><div class="related"><article>Teaser</article></div>'
+    article, _ = html.page_blocks(f"<body><div class=menu>Home</div>{around % inner}<aside><article>Side</article></aside></body>")
+    assert article == (["Own text", "Teaser"] if "comments" in around else ["Own text"])
+
+
 def test_boilerplate_of_unmarked_pages_goes_by_host(spark):
     top = "<div>Home News Sport Weather Contact us today</div>"
     rows = [
