@@ -123,6 +123,20 @@ def test_boilerplate_of_unmarked_pages_goes_by_host(spark):
     assert html.extract_text(pages.limit(0)).count() == 0
 
 
+def test_versions_of_one_page_keep_their_text(spark):
+    top = "<div>Home News Sport Weather Contact us today</div>"
+    story = " ".join(f"made{i} up{i}" for i in range(20))
+    tale = " ".join(f"other{i} words{i}" for i in range(20))
+    rows = [
+        (1, "http://a.x/1", f"{top}<p>{story}</p>"), (2, "http://a.x/1?ref=mail", f"{top}<p>{story}</p>"),
+        (3, "http://a.x/2", f"{top}<p>{tale}</p>"), (4, "http://a.x/2/print", f"<p>{tale}</p><p>Printed today</p>"),
+        (5, "http://a.x/5", top),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html.extract_text(pages).collect()}
+    assert got == {1: story, 2: story, 3: tale, 4: f"{tale} Printed today", 5: ""}
+
+
 def test_page_texts_are_whole_articles(spark):
     pages = {r.page_id: r.html for r in spark.read.parquet(folder("odd/pages.parquet")).collect()}
     for row in queries.page_texts(spark, folder("odd")).collect():
