@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tessera.llm.frames import row_key
 
 WINDOW = 5
-#: Shorter questions are phrases: five-word windows cannot tell them from ordinary text.
+#: Shorter questions are phrases: five-word windows cannot tell them from ordinary text, so they are searched word for word.
 LEAST_WORDS = 2 * WINDOW
 #: Units that count as a slot after a number.
 UNITS = (
@@ -27,6 +27,8 @@ UNITS = (
 NAME, NUMBER, UNIT = "\u0001", "\u0002", "\u0003"
 #: Marks a capitalised word that may be a name or just begin a sentence.
 START = "\u0004"
+#: Letters of scripts without spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese); each counts as a word.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
 
 def plain_words(text: Column) -> Column:
@@ -34,7 +36,7 @@ def plain_words(text: Column) -> Column:
     inside = F.regexp_replace(text, r"(?=\p{Lu})(?<=[\p{Ll}\d,;] )", NAME)
     marked = F.regexp_replace(inside, r"(?=\p{Lu})(?<![\p{L}\p{N}" + NAME + "])", START)
     between = r"(?:[^\p{L}\p{N}.," + NAME + START + r"]|(?<!\d)[.,]|[.,](?!\d))+"
-    return F.trim(F.regexp_replace(F.lower(marked), between, " "))
+    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(marked), UNSPACED, " $0 "), between, " "))
 
 
 def readings(words: Column) -> list[Column]:
@@ -63,6 +65,22 @@ def windows(df: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def find_phrases(rows: DataFrame, items: DataFrame) -> DataFrame | None:
+    """(id, key, item) where a row has all words of an item of under ten words in a row, or None without such items."""
+    size = F.size(F.split("words", " "))
+    short = items.select("item", readings(F.col("words"))[-1].alias("words")).where((F.col("words") != "") & (size < LEAST_WORDS))
+    sizes = sorted(r["size"] for r in short.select(size.alias("size")).distinct().collect())
+    if not sizes:
+        return None
+    words = rows.select("id", "key", plain_words(F.col("text")).alias("words"))
+    words = words.select("id", "key", F.split(readings(F.col("words"))[-1], " ").alias("words"))
+    sized = words.select("*", F.explode(F.array(*map(F.lit, sizes))).alias("size")).where(F.size("words") >= F.col("size"))
+    placed = sized.select("*", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("size") + 1)).alias("place"))
+    phrases = placed.select("id", "key", F.array_join(F.slice("words", F.col("place"), F.col("size")), " ").alias("words"))
+    hashed = [df.withColumn("hash", F.xxhash64("words")) for df in (phrases, short)]
+    return hashed[0].join(hashed[1], ["hash", "words"]).select("id", "key", "item").distinct()
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text: str = "text",
     item_column: str = "item_id", item_text: str = "text", similarity: float = 0.8,
@@ -72,14 +90,15 @@ def find_leaks(
     ``similarity`` is the share of the question's five-word windows that the document has; at least
     ``similarity`` of the slot values must map to one value each.  ``changed`` tells that some values differ.
     ``key`` identifies the row's content.  Null or empty texts hold nothing; questions of under ten
-    words are not searched; repeated rows give one result.  Other columns are ignored.
+    words must be there word for word; repeated rows give one result.  Other columns are ignored.
     """
     # Items may repeat an id with another text, so a question is known by both.
     items = benchmark.select(F.col(item_column).alias("item"), plain_words(F.col(item_text)).alias("words"))
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"), row_key(F.col(id_column), F.col(text)).alias("key"))
+    phrases = find_phrases(rows, items)
     items = items.select("item", F.explode(F.array(*readings(F.col("words")))).alias("words")).distinct()
     items = items.where(F.size(F.split("words", " ")) >= LEAST_WORDS).withColumn("question", F.xxhash64("item", "words"))
     asked = windows(items, "item", "question").withColumn("hash", F.xxhash64(F.array_join("shape", " ")))
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"), row_key(F.col(id_column), F.col(text)).alias("key"))
 
     # A share of 0.8 leaves a run of matching windows as long as a block, so one block lies in it whole.
     block = F.lit(r"(?:\S++ ){%d}\S++" % (WINDOW - 1))
@@ -124,12 +143,17 @@ def find_leaks(
     )
     sizes = items.select("question", (F.size(F.split("words", " ")) - WINDOW + 1).alias("size"))
     values = F.size(F.array_distinct(F.transform("slots", lambda w: F.struct(w["shape"], w["asked"]))))
-    return (
+    leaks = (
         found.join(sizes, "question")
         .withColumn("similarity", F.col("matched") / F.col("size"))
         .where(F.col("similarity") >= similarity)
         .where(values >= similarity * F.size("slots"))
-        .groupBy("id", "key", "item")
+        .select("id", "key", "item", "similarity", "verbatim")
+    )
+    if phrases is not None:
+        leaks = leaks.union(phrases.select("*", F.lit(1.0), F.lit(True)))
+    return (
+        leaks.groupBy("id", "key", "item")
         .agg(F.max(F.struct("similarity", "verbatim")).alias("best"))
         .select("id", "key", "item", "best.similarity", (~F.col("best.verbatim")).alias("changed"))
     )

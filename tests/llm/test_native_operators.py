@@ -89,6 +89,15 @@ def test_names_that_begin_sentences_and_numbers_with_separators_are_slots(spark)
     assert got == {0: (0, True), 1: (1, True), 2: (0, False), 3: (0, False), 4: (1, False)}
 
 
+def test_short_questions_and_scripts_without_spaces_are_searched(spark):
+    asked = ["What is the capital of the made up Norland?", "小明有五个苹果，小红有三个苹果，他们一共有多少个苹果？", "月は何色ですか"]
+    texts = [f"Nothing else. {asked[0]} Nothing.", f"这是编的。{asked[1]}完", f"問題：{asked[2]}。", "What is the capital of the made up Sudland?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(asked)), "item_id long, text string")
+    got = {(r.id, r.item, r.similarity, r.changed) for r in decontamination.find_leaks(docs, items).collect()}
+    assert got == {(i, i, 1.0, False) for i in range(3)}
+
+
 def test_every_verbatim_question_is_found(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     flat = lambda t: " ".join((t or "").split())
