@@ -142,7 +142,8 @@ def nearest_neighbours(
                     chosen = order[at : at + VERIFIED_AT_ONCE]
                     found = np.concatenate((found, ids[chosen]))
                     scores = np.concatenate((scores, np.sqrt(((original[chosen] - q) ** 2).sum(axis=1))))
-                    best = np.lexsort((found, scores))[:k]
+                    best = np.lexsort((found, scores))
+                    best = best[np.sort(np.unique(found[best], return_index=True)[1])[:k]]  # the nearest row of each id
                     found, scores = found[best], scores[best]
                     if len(scores) == k:
                         worst = min(worst, scores[-1])
@@ -154,7 +155,7 @@ def nearest_neighbours(
         return indexed.groupBy("leaf").cogroup(asking.groupBy("leaf")).applyInArrow(search, FOUND)
 
     first = stored(searched(queries), "nearest")
-    limits = first.groupBy("query_id").agg(F.count("*").alias("n"), F.max("score").alias("worst"))
+    limits = first.groupBy("query_id").agg(F.size(F.collect_set("vec_id")).alias("n"), F.max("score").alias("worst"))
     limits = limits.select(F.col("query_id").alias("id"), F.when(F.col("n") == k, F.col("worst")).alias("limit"))
     asking = queries.join(limits, "id", "left").select("id", "v", "limit", "leaf")
 

@@ -172,3 +172,10 @@ def test_neighbours_of_copies_and_unusable_vectors(spark):
         (0, 1, 1, 0.0), (0, 2, 2, 0.0), (0, 3, 3, 0.0), (44, 1, 0, 1.0), (44, 2, 1, 1.0), (44, 3, 2, 1.0)
     ]
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_an_id_with_several_vectors_takes_one_place(spark):
+    rows = [(0, [1.0, 1.0])] + [(1, [1.0, 1.0 + i / 100]) for i in range(1, 9)] + [(i, [1.0, float(i)]) for i in range(2, 6)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = neighbours.nearest_neighbours(table, F.col("vec_id") == 0, k=3).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in got] == [(1, 1), (2, 2), (3, 3)]
