@@ -10,7 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import chat, decontamination, html, licences, neighbours, packing, passages, simhash, toxicity, urls
+from tessera.llm import (
+    chat, decontamination, html, jaccard, lexical, licences, neighbours, packing, passages, simhash, toxicity, urls,
+)
 from tessera.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -106,3 +108,15 @@ def leaked_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs, benchmark = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
     found = decontamination.find_leaks(docs, benchmark)
     return found.select(F.col("id").alias("doc_id"), F.col("item").alias("item_id"), "similarity", "changed")
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's number of three-word shingles and the smallest id among the documents nearly equal to it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return jaccard.similar_documents(docs, shingle=3, percent=90)
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty documents that answer each benchmark item best."""
+    docs, items = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    return lexical.search_documents(docs, items, k=20).toDF("item_id", "rank", "doc_id", "score")
