@@ -35,8 +35,10 @@ def plain_words(text: Column) -> Column:
     """Words in lower case, joined by one space, with marks before capitalised ones; numbers keep their separators."""
     inside = F.regexp_replace(text, r"(?=\p{Lu})(?<=[\p{Ll}\d,;] )", NAME)
     marked = F.regexp_replace(inside, r"(?=\p{Lu})(?<![\p{L}\p{N}" + NAME + "])", START)
-    between = r"(?:[^\p{L}\p{N}.," + NAME + START + r"]|(?<!\d)[.,]|[.,](?!\d))+"
-    return F.trim(F.regexp_replace(F.regexp_replace(F.lower(marked), UNSPACED, " $0 "), between, " "))
+    spaced = F.regexp_replace(F.lower(marked), UNSPACED, " $0 ")
+    # Separators collapse by one plain class: a repeated group would need the stack for each character of a long line.
+    split = F.regexp_replace(spaced, r"(?<!\d)[.,]|[.,](?!\d)", " ")
+    return F.trim(F.regexp_replace(split, r"[^\p{L}\p{N}.," + NAME + START + "]+", " "))
 
 
 def readings(words: Column) -> list[Column]:
@@ -102,8 +104,13 @@ def find_leaks(
 
     # A share of 0.8 leaves a run of matching windows as long as a block, so one block lies in it whole.
     block = F.lit(r"(?:\S++ ){%d}\S++" % (WINDOW - 1))
-    blocks = F.array_distinct(F.concat(*(F.regexp_extract_all(template(w), block, F.lit(0)) for w in readings(F.col("words")))))
-    anchors = asked.where(F.exists("shape", lambda w: w.rlike(r"\p{L}"))).select("hash").distinct()
+    # Windows of names and numbers alone would hit any table, so there the values themselves are the anchor.
+    values = F.lit(r"(?<![^ ])(?:[{0}\d]\S*+ ){{{1}}}[{0}\d]\S*+".format(NAME, WINDOW - 1))
+    ways = readings(F.col("words"))
+    found = [F.regexp_extract_all(template(w), block, F.lit(0)) for w in ways]
+    blocks = F.array_distinct(F.concat(*found, F.regexp_extract_all(ways[0], values, F.lit(0))))
+    worded = F.exists("shape", lambda w: w.rlike(r"\p{L}"))
+    anchors = asked.select(F.when(worded, F.col("hash")).otherwise(F.xxhash64(F.array_join("filled", " "))).alias("hash")).distinct()
     suspects = (
         # An outer explode: a plain one makes Spark compute the blocks once more, to filter empty lists.
         rows.select("key", plain_words(F.col("text")).alias("words"))

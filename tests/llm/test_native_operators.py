@@ -98,6 +98,16 @@ def test_short_questions_and_scripts_without_spaces_are_searched(spark):
     assert got == {(i, i, 1.0, False) for i in range(3)}
 
 
+def test_long_runs_of_separators_and_questions_of_numbers(spark):
+    series = "What comes next in 2 4 8 16 32 64 128 256"
+    texts = [f"{'w ' * n}{series} and so on" for n in range(5)] + [f"{QUESTION} {c * 1_000_000} {QUESTION}" for c in "- ."]
+    texts += [c * 1_000_000 for c in "-, "] + ["1 2 3 4 5 6 7 8 9 10 11 12 13 14 15"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, series), (2, QUESTION)], "item_id long, text string")
+    got = {(r.id, r.item) for r in decontamination.find_leaks(docs, items).collect()}
+    assert got == {(n, 1) for n in range(5)} | {(n, 2) for n in (5, 6, 7)}
+
+
 def test_every_verbatim_question_is_found(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     flat = lambda t: " ".join((t or "").split())
