@@ -46,19 +46,19 @@ def _with_id(values: dict[str, Column], county: str) -> dict[str, Column]:
     return values
 
 
-def conform_flat_feed(df: DataFrame, county: str = "Wake") -> DataFrame:
-    """Flat permit export -> conformed columns (``dateEnd`` null)."""
+def conform_flat_feed(df: DataFrame, county: str = "Wake", extra: tuple[Column, ...] = ()) -> DataFrame:
+    """Flat permit export -> conformed columns (``dateEnd`` null), and ``extra`` ones."""
     values = {out: F.col(src) for out, src in FLAT_FEED_MAPPING.items()}
     values["dateEnd"] = F.lit(None)
-    return df.select(*_typed(_with_id(values, county)))
+    return df.select(*_typed(_with_id(values, county)), *extra)
 
 
 def _iso_date(text: Column) -> Column:
     return F.to_date(F.try_to_timestamp(text, F.lit("yyyy-MM-dd")))
 
 
-def conform_nested_feed(df: DataFrame, county: str = "Durham") -> DataFrame:
-    """Nested JSON export -> conformed columns.  Dates are ISO text parsed to dates; ``type``
+def conform_nested_feed(df: DataFrame, county: str = "Durham", extra: tuple[Column, ...] = ()) -> DataFrame:
+    """Nested JSON export -> conformed columns, and ``extra`` ones.  Dates are ISO text parsed to dates; ``type``
     is the second piece of ``type_description`` split on `` - `` (null if none); ``geoX`` and
     ``geoY`` are the first and second ``geolocation`` elements (null when missing)."""
     f = "fields."
@@ -68,7 +68,7 @@ def conform_nested_feed(df: DataFrame, county: str = "Durham") -> DataFrame:
     values["type"] = split_piece(F.col(f + "type_description"), " - ", 1)
     values["geoX"] = element_at_or_null(F.col(f + "geolocation"), 0)
     values["geoY"] = element_at_or_null(F.col(f + "geolocation"), 1)
-    return df.select(*_typed(_with_id(values, county)))
+    return df.select(*_typed(_with_id(values, county)), *extra)
 
 
 def union_feeds(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -142,3 +142,34 @@ def establishments_by_city_type(union: DataFrame) -> DataFrame:
     return union.groupBy("county", trimmed_upper("city").alias("city_norm"), "type").agg(
         F.count_distinct("datasetId").alias("establishments")
     )
+
+
+def standard_text(text: str) -> Column:
+    """Upper case, without white space at the ends and with single spaces inside."""
+    return F.upper(F.trim(F.regexp_replace(text, r"[ \t\r\n]+", " ")))
+
+
+def establishment_register(flat: DataFrame, nested: DataFrame) -> DataFrame:
+    """One clean row per establishment of both feeds, from its current record.
+
+    The flat feed's current record has the latest opening date, then the highest ``OBJECTID``; the nested feed's is
+    the one published last, then the highest ``recordid``.  Names, cities and states are standardised; zips are
+    their first five digits and phones their last ten, or null.  ``records`` counts distinct records.
+    """
+    flat_order = F.struct(F.col("RESTAURANTOPENDATE"), F.col("OBJECTID")).alias("order")
+    nested_order = F.struct(F.col("record_timestamp"), F.col("recordid")).alias("order")
+    parts = [conform_flat_feed(flat.distinct(), extra=(flat_order,)), conform_nested_feed(nested.distinct(), extra=(nested_order,))]
+    copied = ["name", "city", "state", "zip", "tel", "type", "dateEnd"]
+    current = [
+        rows.groupBy("county", "datasetId").agg(
+            F.max_by(F.struct(*copied), "order").alias("record"), F.min("dateStart").alias("first_start"), F.count("*").alias("records")
+        )
+        for rows in parts
+    ]
+    zip_digits, phone_digits = (F.regexp_replace(f"record.{c}", "[^0-9]", "") for c in ("zip", "tel"))
+    return current[0].union(current[1]).select(
+        "county", "datasetId", *[standard_text(f"record.{c}").alias(c) for c in ("name", "city", "state")],
+        F.when(F.length(zip_digits) >= 5, F.left(zip_digits, F.lit(5))).alias("zip"),
+        F.when(F.length(phone_digits) >= 10, F.right(phone_digits, F.lit(10))).alias("tel"),
+        "record.type", "first_start", "record.dateEnd", "records",
+    )

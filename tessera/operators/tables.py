@@ -28,11 +28,11 @@ def split_values(df: DataFrame, value_col: str = "original_value", sep_col: str
 
 
 def typed_books(df: DataFrame, window_start: int = 1950, on_error: str = "raise") -> DataFrame:
-    """Books as typed records ``(id, authorId, title, link, releaseDate)``: ids as integers (nulls
+    """Books as typed records ``(id, authorId, title, link, releaseDate)``: ids as 64-bit integers (nulls
     kept) and ``M/d/yy`` release dates turned into dates."""
     return df.select(
-        F.col("id").cast("int").alias("id"),
-        F.col("authorId").cast("int").alias("authorId"),
+        F.col("id").cast("bigint").alias("id"),
+        F.col("authorId").cast("bigint").alias("authorId"),
         F.col("title").cast("string").alias("title"),
         F.col("link").cast("string").alias("link"),
         normalize_mdy_date(F.col("releaseDate").cast("string"), window_start, on_error).alias("releaseDate"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import feeds
+from tessera.session import run_id, work_dir
 from tessera.sources import files
 from tessera.sources.tables import read_table
 
@@ -118,3 +119,42 @@ RESTAURANTS_BY_CITY_TYPE_SQL = f"""
 SELECT county, upper(trim(city)) AS city_norm, type, count(DISTINCT datasetId) AS establishments
 FROM ({_FEEDS_UNION}) u GROUP BY 1, 2, 3
 """
+
+
+def run_restaurant_register(spark: SparkSession, flat: DataFrame, nested: DataFrame, out_path: str) -> DataFrame:
+    """Write the register of establishments of both feeds to ``<out>/run=<id>`` and read it back."""
+    folder = f"{out_path}/run={run_id()}"
+    feeds.establishment_register(flat, nested).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def restaurant_register(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clean, current row per establishment of both feeds, written under the work folder."""
+    flat, nested = read_table(spark, tables_dir, "restaurant_flat"), read_table(spark, tables_dir, "restaurant_nested")
+    return run_restaurant_register(spark, flat, nested, work_dir(spark, "register"))
+
+
+RESTAURANT_REGISTER_SQL = r"""
+WITH flat AS (
+  SELECT 'Wake' AS county, HSISID AS datasetId, NAME AS name, CITY AS city, STATE AS state, POSTALCODE AS zip,
+         PHONENUMBER AS tel, FACILITYTYPE AS type, RESTAURANTOPENDATE AS dateStart, CAST(NULL AS DATE) AS dateEnd,
+         row_number() OVER (PARTITION BY HSISID ORDER BY RESTAURANTOPENDATE DESC NULLS LAST, OBJECTID DESC) AS place
+  FROM (SELECT DISTINCT * FROM restaurant_flat)),
+nested AS (
+  SELECT 'Durham' AS county, fields.id AS datasetId, fields.premise_name AS name, fields.premise_city AS city,
+         fields.premise_state AS state, fields.premise_zip AS zip, fields.premise_phone AS tel,
+         string_split(fields.type_description, ' - ')[2] AS type,
+         CAST(try_strptime(fields.opening_date, '%Y-%m-%d') AS DATE) AS dateStart,
+         CAST(try_strptime(fields.closing_date, '%Y-%m-%d') AS DATE) AS dateEnd,
+         row_number() OVER (PARTITION BY fields.id ORDER BY record_timestamp DESC NULLS LAST, recordid DESC) AS place
+  FROM (SELECT DISTINCT * FROM restaurant_nested)),
+rows AS (SELECT * FROM flat UNION ALL SELECT * FROM nested),
+sums AS (SELECT county, datasetId, min(dateStart) AS first_start, count(*) AS records FROM rows GROUP BY ALL),
+digits AS (SELECT *, regexp_replace(zip, '[^0-9]', '', 'g') AS z, regexp_replace(tel, '[^0-9]', '', 'g') AS t FROM rows WHERE place = 1)
+SELECT d.county, d.datasetId, upper(trim(regexp_replace(name, '[ \t\r\n]+', ' ', 'g'))) AS name,
+       upper(trim(regexp_replace(city, '[ \t\r\n]+', ' ', 'g'))) AS city,
+       upper(trim(regexp_replace(state, '[ \t\r\n]+', ' ', 'g'))) AS state,
+       CASE WHEN length(z) >= 5 THEN left(z, 5) END AS zip, CASE WHEN length(t) >= 10 THEN right(t, 10) END AS tel,
+       type, first_start, dateEnd, records
+FROM digits d JOIN sums s ON d.county = s.county AND d.datasetId IS NOT DISTINCT FROM s.datasetId
+"""

@@ -1,6 +1,7 @@
 """Jobs that read raw inputs and write results: the price export to a database, the yearly text
 export, the month-partitioned payment sink, the quote and rental-export audits, the nightly
-refresh of the reporting views and the keyed merge of rental extracts.
+refresh of the reporting views, and the stored rental tables: keyed merges, the version history, merged
+accounts and the wide fact table.
 
 Output locations are arguments.  Jobs never delete what they did not write in the same run:
 each write either targets a fresh folder, replaces a database table (``overwrite``), or, where
@@ -10,20 +11,19 @@ partitions being written.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
-from tessera.operators import catalog, prices, rentals, sales
+from tessera.operators import accounts, catalog, facts, periods, prices, rentals, sales
 from tessera.plans import prices as price_plans
 from tessera.plans import quality as quality_plans
 from tessera.session import run_id, work_dir
 from tessera.sources import files, jdbc
+from tessera.sources.merged import merge_rows, replace_rows
 from tessera.sources.tables import read_table
 
 # Column layout of the vendor's daily quote export (header names may differ in case).
@@ -151,83 +151,49 @@ def reporting_views_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_reporting_views_refresh(spark, tables_dir, work_dir(spark, "views"))
 
 
-# --- keyed merge of rental extracts -----------------------------------------------------------
+# --- stored rental tables ----------------------------------------------------------------------
 
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+#: Rentals lie in parts by range of id, since ids never change; new extracts mostly touch the latest parts.
+IDS_PER_PART = 1 << 20
 
 
-NO_MONTH = "none"
+def rental_part() -> Column:
+    """The part of a stored rental table in which a rental lies."""
+    return F.floor(F.col("rental_id") / IDS_PER_PART)
 
 
-def committed_generations(spark: SparkSession, target: str) -> list[int]:
-    """Numbers of the merges that finished, oldest first."""
-    fs, log = _fs_and_path(spark, f"{target}/commits")
-    return sorted(int(s.getPath().getName()) for s in fs.listStatus(log)) if fs.exists(log) else []
-
-
-def _month_folders(spark: SparkSession, target: str, generation: int) -> dict[str, str]:
-    """Month -> folder that holds its current rows, as of a generation."""
-    if not generation:
-        return {}
-    fs, path = _fs_and_path(spark, f"{target}/commits/{generation:08d}")
-    stream = fs.open(path)
-    try:
-        return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
-
+def merge_rental_extract(spark: SparkSession, target: str, extract: DataFrame) -> DataFrame | None:
+    """Merge one rental extract into the keyed current-rental table at ``target``.
 
-def _commit(spark: SparkSession, target: str, generation: int, folders: dict[str, str]) -> bool:
-    """Publish a generation; False when another merge has taken the number."""
-    fs, path = _fs_and_path(spark, f"{target}/commits/{generation:08d}")
-    try:
-        stream = fs.create(path, False)
-    except Py4JJavaError as error:
-        if fs.exists(path):
-            return False
-        raise error
-    stream.write(bytearray(json.dumps(folders, sort_keys=True).encode()))
-    stream.close()
-    return True
+    The table keeps one row per ``rental_id``: the version with the greatest ``last_update`` across
+    the table and the extract, so merging an extract twice, or an older version after a newer one,
+    changes nothing.  Returns the new current table.
+    """
+    columns = rentals.RENTAL_COLUMNS
 
+    def newest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+        both = incoming if current is None else current.select(*columns).unionByName(incoming)
+        return rentals.current_rentals(both).select(*columns)
 
-def _read_months(spark: SparkSession, target: str, folders: dict[str, str]) -> DataFrame | None:
-    paths = [f"{target}/data/{folder}/month={month}" for month, folder in sorted(folders.items())]
-    return spark.read.parquet(*paths).select(*rentals.RENTAL_COLUMNS) if paths else None
+    merged = merge_rows(spark, target, extract.select(*columns), rental_part(), newest)
+    return None if merged is None else merged.select(*columns)
 
 
-def read_current(spark: SparkSession, target: str) -> DataFrame | None:
-    """The merged table as of its newest generation, or None before the first merge."""
-    return _read_months(spark, target, _month_folders(spark, target, max(committed_generations(spark, target), default=0)))
+def merge_rental_history(spark: SparkSession, target: str, extract: DataFrame) -> DataFrame | None:
+    """Merge one rental extract into the table at ``target`` that keeps every version of each rental.
 
+    The result depends neither on the order of extracts nor on how they are cut: a version that arrives late is
+    fitted in between its neighbours, and an extract merged again changes nothing.  Returns the new table.
+    """
+    columns = rentals.RENTAL_COLUMNS
 
-def merge_rental_extract(spark: SparkSession, target: str, extract: DataFrame) -> DataFrame | None:
-    """Merge one rental extract into the keyed current-rental table at ``target``.
+    def versions(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+        if current is not None:
+            incoming = current.withColumnRenamed("valid_from", "last_update").select(*columns).unionByName(incoming)
+        return periods.rental_versions(incoming)
 
-    The table keeps one row per ``rental_id``: the version with the greatest ``last_update`` across
-    the table and the extract, so merging an extract twice, or an older version after a newer one,
-    changes nothing.  Rows lie by month of ``rental_date``, which all versions of a rental share;
-    a merge writes only the months that the extract touches and then commits a list of where each
-    month's rows are.  If another merge has committed meanwhile, this one starts again from its
-    result.  An interrupted merge leaves files that no list names.  Returns the new current table.
-    """
-    month = F.coalesce(F.date_format("rental_date", "yyyy-MM"), F.lit(NO_MONTH))
-    incoming = extract.select(*rentals.RENTAL_COLUMNS)
-    touched = [r[0] for r in incoming.select(month).distinct().collect()]
-    while touched:
-        base = max(committed_generations(spark, target), default=0)
-        folders = _month_folders(spark, target, base)
-        current = _read_months(spark, target, {m: f for m, f in folders.items() if m in touched})
-        both = incoming if current is None else current.unionByName(incoming)
-        folder = run_id()
-        merged = rentals.current_rentals(both).select(*rentals.RENTAL_COLUMNS).withColumn("month", month)
-        merged.hint("rebalance", "month").write.partitionBy("month").parquet(f"{target}/data/{folder}")
-        if _commit(spark, target, base + 1, folders | dict.fromkeys(touched, folder)):
-            break
-    return read_current(spark, target)
+    merged = merge_rows(spark, target, extract.select(*columns), rental_part(), versions)
+    return None if merged is None else merged.drop("part")
 
 
 def merge_rental_extracts(spark: SparkSession, target: str, extracts: list[DataFrame]) -> DataFrame:
@@ -235,7 +201,81 @@ def merge_rental_extracts(spark: SparkSession, target: str, extracts: list[DataF
     out = None
     for extract in extracts:
         out = merge_rental_extract(spark, target, extract)
-    return out if out is not None else read_current(spark, target)
+    return out
+
+
+def run_renter_account_merge(
+    spark: SparkSession, renter: DataFrame, rental: DataFrame, payment: DataFrame, out_path: str
+) -> DataFrame:
+    """Merge accounts that share an email address; one per person takes over all rentals and payments.
+
+    Writes ``accounts`` (each old id with the surviving one), ``rental`` and ``payment`` (all rows, with surviving ids)
+    to ``<out>/run=<id>/``.  Returns one row per surviving account.
+    """
+    folder = f"{out_path}/run={run_id()}"
+    accounts.surviving_accounts(renter).write.parquet(f"{folder}/accounts")
+    survivors = spark.read.parquet(f"{folder}/accounts")
+    for name, rows in (("rental", rental), ("payment", payment)):
+        accounts.with_survivor(rows, survivors).write.parquet(f"{folder}/{name}")
+    return accounts.account_summary(survivors, *(spark.read.parquet(f"{folder}/{name}") for name in ("rental", "payment")))
+
+
+def renter_account_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Renter accounts merged by email address under the work folder: one row per surviving account."""
+    tables = (read_table(spark, tables_dir, name) for name in ("renter", "rental", "payment"))
+    return run_renter_account_merge(spark, *tables, work_dir(spark, "accounts"))
+
+
+RENTER_ACCOUNT_MERGE_SQL = r"""
+WITH known AS (
+  SELECT customer_id, nullif(lower(regexp_replace(email, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')), '') AS address FROM renter),
+accounts AS (
+  SELECT customer_id, CASE WHEN address IS NULL THEN customer_id ELSE min(customer_id) OVER (PARTITION BY address) END AS survivor
+  FROM known),
+cur AS (SELECT * FROM rental QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1),
+r AS (SELECT survivor, count(*) AS rentals, max(rental_date) AS last_rental FROM cur JOIN accounts USING (customer_id) GROUP BY 1),
+p AS (SELECT survivor, count(*) AS payments, sum(amount) AS paid
+      FROM (SELECT DISTINCT * FROM payment) JOIN accounts USING (customer_id) GROUP BY 1)
+SELECT a.survivor AS customer_id,
+       coalesce(list(a.customer_id ORDER BY a.customer_id) FILTER (WHERE a.customer_id <> a.survivor), []) AS merged_ids,
+       coalesce(any_value(r.rentals), 0) AS rentals, any_value(r.last_rental) AS last_rental,
+       coalesce(any_value(p.payments), 0) AS payments, CAST(coalesce(any_value(p.paid), 0) AS DECIMAL(38,2)) AS paid
+FROM accounts a LEFT JOIN r ON r.survivor = a.survivor LEFT JOIN p ON p.survivor = a.survivor
+GROUP BY a.survivor
+"""
+
+FACT_TABLES = ("rental", "inventory", "film", "film_category", "category", "renter", "payment")
+
+
+def store_rental_facts(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
+    """Build the wide rental table from the raw export and store it at ``target``, one folder per month of rental.
+
+    A rerun replaces the table, also where a rental has moved to another month.  Returns the stored table.
+    """
+    rows = facts.rental_facts(*(read_table(spark, tables_dir, name) for name in FACT_TABLES))
+    return replace_rows(spark, target, rows, "month").select(*rows.columns)
+
+
+def rental_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide rental table, stored under the work folder."""
+    return store_rental_facts(spark, tables_dir, work_dir(spark, "rental-facts"))
+
+
+RENTAL_FACT_TABLE_SQL = """
+WITH cur AS (SELECT * FROM rental QUALIFY row_number() OVER (PARTITION BY rental_id ORDER BY last_update DESC) = 1),
+p AS (SELECT rental_id, count(*) AS payments, sum(amount) AS paid FROM (SELECT DISTINCT * FROM payment) GROUP BY 1),
+c AS (SELECT film_id, list(DISTINCT name ORDER BY name) AS names
+      FROM film_category fc JOIN category k ON fc.category_id = k.category_id GROUP BY 1)
+SELECT cur.rental_id, strftime(cur.rental_date, '%Y-%m') AS month, cur.rental_date, cur.return_date, cur.customer_id,
+       cur.customer_id IN (SELECT customer_id FROM renter) AS renter_known, cur.inventory_id, i.store_id, i.film_id,
+       f.title, f.rating, f.rental_rate, coalesce(c.names, []) AS categories,
+       CASE WHEN f.film_id IS NULL THEN NULL WHEN cur.return_date IS NULL THEN 0
+            ELSE greatest(date_diff('microsecond', cur.rental_date, cur.return_date) // 86400000000 - f.rental_duration, 0)
+       END AS overdue_days,
+       coalesce(p.payments, 0) AS payments, CAST(coalesce(p.paid, 0) AS DECIMAL(38,2)) AS paid
+FROM cur LEFT JOIN inventory i ON cur.inventory_id = i.inventory_id LEFT JOIN film f ON i.film_id = f.film_id
+LEFT JOIN c ON c.film_id = f.film_id LEFT JOIN p ON p.rental_id = cur.rental_id
+"""
 
 
 def family_films_in_database(spark: SparkSession, url: str, table: str = "FILM",

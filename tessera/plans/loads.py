@@ -8,14 +8,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tessera.operators import quality, tables
 from tessera.sources import files
 
 # Declared layout of the books CSV; releaseDate stays text until parsed as M/d/yy.
 BOOK_SCHEMA = StructType([
-    StructField("id", IntegerType()), StructField("authorId", IntegerType()), StructField("title", StringType()),
+    StructField("id", LongType()), StructField("authorId", LongType()), StructField("title", StringType()),
     StructField("link", StringType()), StructField("releaseDate", StringType()),
 ])
 

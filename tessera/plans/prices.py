@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators import prices
+from tessera.operators import prices, series
 from tessera.sources.tables import read_table
 
 
@@ -221,3 +221,35 @@ p AS (SELECT Ticker AS ticker, Date AS date, lag(Close) OVER (PARTITION BY Ticke
 g AS (SELECT *, CASE WHEN prev_close <> 0 THEN open / prev_close - 1.0 END AS gap FROM p)
 SELECT ticker, date, prev_close, open, gap FROM g WHERE abs(gap) > 0.10
 """
+
+
+def quote_daily_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker, the last known close on every market day from its first quote to its last."""
+    return series.daily_series(_quotes(spark, tables_dir))
+
+
+QUOTE_DAILY_SERIES_SQL = """
+WITH q AS (SELECT DISTINCT Ticker AS ticker, Date AS date, Close AS close FROM daily_quotes),
+s AS (SELECT ticker, min(date) AS first, max(date) AS last FROM q GROUP BY 1),
+d AS (SELECT s.ticker, m.date FROM s JOIN (SELECT DISTINCT date FROM q) m ON m.date BETWEEN s.first AND s.last)
+SELECT d.ticker, d.date, last_value(q.close IGNORE NULLS) OVER w AS close,
+       last_value(CASE WHEN q.close IS NOT NULL THEN d.date END IGNORE NULLS) OVER w AS quoted_on
+FROM d LEFT JOIN q ON q.ticker = d.ticker AND q.date = d.date
+WINDOW w AS (PARTITION BY d.ticker ORDER BY d.date)
+"""
+
+
+def ticker_risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker and year: volatility of daily returns, worst fall from a high, and beta to the market."""
+    return series.risk_report(_quotes(spark, tables_dir))
+
+
+TICKER_RISK_REPORT_SQL = """
+WITH q AS (SELECT DISTINCT Ticker AS ticker, Date AS date, Adj_Close AS price, year(Date) AS year FROM daily_quotes),
+r AS (SELECT ticker, year, date, price / nullif(lag(price) OVER (PARTITION BY ticker ORDER BY date), 0) - 1 AS gain,
+             price / nullif(max(price) OVER (PARTITION BY ticker, year ORDER BY date), 0) - 1 AS fall FROM q),
+m AS (SELECT date, avg(gain) AS market FROM r GROUP BY 1)
+SELECT ticker, CAST(year AS INTEGER) AS year, count(*) AS days, stddev_samp(gain) AS volatility, min(fall) AS max_drawdown,
+       covar_samp(gain, market) / nullif(var_samp(market) FILTER (WHERE gain IS NOT NULL), 0) AS beta
+FROM r JOIN m USING (date) GROUP BY ticker, year
+"""

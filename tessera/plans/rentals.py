@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import catalog, rentals, sales
+from tessera.operators import catalog, periods, rentals, sales
 from tessera.sources.tables import read_table
 
 # Parameters the scheduled reports run with.
@@ -607,3 +607,18 @@ SELECT customer_id, upper(substr(first_name, 1, 1)) || lower(substr(first_name,
        upper(substr(last_name, 1, 1)) || lower(substr(last_name, 2)) AS last_cap
 FROM renter
 """
+
+
+def overlapping_rentals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of rentals that hold the same copy at the same time."""
+    return periods.overlapping_rentals(read_table(spark, tables_dir, "rental"))
+
+
+OVERLAPPING_RENTALS_SQL = f"""
+WITH {_CUR},
+held AS (SELECT *, coalesce(return_date, 'infinity') AS until FROM cur WHERE return_date IS NULL OR return_date > rental_date)
+SELECT a.inventory_id, a.rental_id AS first_rental_id, b.rental_id AS second_rental_id, b.rental_date AS overlap_start,
+       least(a.return_date, b.return_date) AS overlap_end
+FROM held a JOIN held b ON a.inventory_id = b.inventory_id AND b.rental_date < a.until
+     AND (a.rental_date < b.rental_date OR a.rental_date = b.rental_date AND a.rental_id < b.rental_id)
+"""

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from tessera.operators import periods
 from tessera.plans import jobs, quality
+from tessera.sources import merged
 from tessera.sources.tables import read_table
 from tessera.streaming import jobs as streams
 
@@ -29,25 +32,105 @@ def test_rental_merge_is_idempotent_and_order_free(spark, scratch):
     jobs.merge_rental_extract(spark, target, b)        # older version arrives late
     out = jobs.merge_rental_extract(spark, target, a)  # same extract again
     assert sorted(tuple(r) for r in out.collect()) == [new, other]
-    assert jobs.committed_generations(spark, target) == [1, 2, 3]
+    assert merged.newest_commit(spark, target)[0] == 3
+
+
+def rented(key, at, **changes):
+    row = {"rental_id": key, "rental_date": at, "inventory_id": 10, "customer_id": 5, "return_date": None, "staff_id": 1, "last_update": at}
+    return tuple((row | changes).values())
 
 
 def test_interleaved_merges_keep_both_extracts(spark, scratch, monkeypatch):
-    row = lambda key, at: (key, at, 10, 5, None, 1, at)
-    first, second, third = row(1, T(2024, 1, 1)), row(2, T(2024, 1, 9)), row(3, T(2024, 2, 1))
-    target, commit = os.path.join(scratch, "current"), jobs._commit
+    far = 5 * jobs.IDS_PER_PART
+    first, second, third = rented(1, T(2024, 1, 1)), rented(2, T(2024, 1, 9)), rented(far, T(2024, 2, 1))
+    target, commit = os.path.join(scratch, "current"), merged.commit
     jobs.merge_rental_extract(spark, target, spark.createDataFrame([third], RENTAL))
 
     def overtaken(*args):
-        monkeypatch.setattr(jobs, "_commit", commit)
+        monkeypatch.setattr(merged, "commit", commit)
         jobs.merge_rental_extract(spark, target, spark.createDataFrame([second], RENTAL))
         return commit(*args)
 
-    monkeypatch.setattr(jobs, "_commit", overtaken)
+    before = merged.newest_commit(spark, target)[1]
+    monkeypatch.setattr(merged, "commit", overtaken)
     out = jobs.merge_rental_extract(spark, target, spark.createDataFrame([first], RENTAL))
     assert sorted(tuple(r) for r in out.collect()) == [first, second, third]
-    folders = jobs._month_folders(spark, target, 3)
-    assert folders["2024-02"] == jobs._month_folders(spark, target, 1)["2024-02"] != folders["2024-01"]
+    assert merged.newest_commit(spark, target)[1]["5"] == before["5"]  # an untouched part stays where it was
+
+
+def test_a_stopped_merge_leaves_the_table_usable(spark, scratch):
+    target = os.path.join(scratch, "current")
+    jobs.merge_rental_extract(spark, target, spark.createDataFrame([rented(1, T(2024, 1, 1))], RENTAL))
+    for name, content in (("00000002", ""), (".00000003-stopped", '{"0": '), ("00000003", '{"0": ')):
+        with open(f"{target}/commits/{name}", "w") as out:
+            out.write(content)
+    assert [r["rental_id"] for r in merged.read_stored(spark, target).collect()] == [1]
+    out = jobs.merge_rental_extract(spark, target, spark.createDataFrame([rented(2, T(2024, 1, 2))], RENTAL))
+    assert sorted(r["rental_id"] for r in out.collect()) == [1, 2]
+
+
+def test_a_corrected_rental_date_replaces_the_rental(spark, scratch):
+    target = os.path.join(scratch, "current")
+    rows = [rented(1, T(2024, 1, 31)), rented(1, T(2024, 2, 1), last_update=T(2024, 2, 2))]
+    for row in rows:
+        out = jobs.merge_rental_extract(spark, target, spark.createDataFrame([row], RENTAL))
+    assert [tuple(r) for r in out.collect()] == rows[1:]
+
+
+def test_history_is_the_same_for_any_order_of_extracts(spark, scratch):
+    t = [T(2024, 1, day) for day in range(1, 6)]
+    versions = [rented(1, t[0]), rented(1, t[0], return_date=t[1], last_update=t[2]),
+                rented(1, t[0], return_date=t[1], customer_id=6, last_update=t[3]), rented(2, t[1])]
+    want = [
+        (1, 1, t[0], t[2], t[0], 10, 5, None, 1, []),
+        (1, 2, t[2], t[3], t[0], 10, 5, t[1], 1, ["return_date"]),
+        (1, 3, t[3], None, t[0], 10, 6, t[1], 1, ["customer_id"]),
+        (2, 1, t[1], None, t[1], 10, 5, None, 1, []),
+    ]
+    for n, batches in enumerate([[versions + versions], [versions[2:], versions[:1], versions[1:2], versions[2:]], [versions[1:3], versions]]):
+        for batch in batches:
+            history = jobs.merge_rental_history(spark, f"{scratch}/{n}", spark.createDataFrame(batch, RENTAL))
+        assert sorted(map(tuple, history.collect()), key=lambda r: r[:2]) == want
+    known = {at: periods.rentals_as_of(history, at).collect() for at in (t[2], T(2023, 1, 1))}
+    assert sorted(map(tuple, known[t[2]])) == [versions[1], versions[3]] and not known[T(2023, 1, 1)]
+
+
+def test_account_merge_rewrites_ids_and_loses_no_row(spark, scratch):
+    renter = spark.createDataFrame(
+        [(1, None), (2, " A@x.org\t"), (3, "a@X.ORG"), (4, "  "), (5, ""), (6, "b@x.org"), (7, "\na@x.org")], "customer_id bigint, email string"
+    )
+    t = T(2024, 3, 1)
+    rental = [rented(n, t, customer_id=who) for n, who in enumerate([1, 1, 2, 3, 7, 99])] + [rented(3, t, customer_id=3)]
+    rental.append(rented(0, t, customer_id=3, last_update=T(2024, 4, 1)))  # a correction gives rental 0 to another account
+    payment = [(n, who, 1, n, Decimal("2.50"), t) for n, who in enumerate([3, 7, 99, 1])] + [(0, 3, 1, 0, Decimal("2.50"), t)]
+    out = jobs.run_renter_account_merge(spark, renter, spark.createDataFrame(rental, RENTAL), spark.createDataFrame(payment, PAY), scratch)
+    none = Decimal("0.00")
+    assert sorted(map(tuple, out.collect())) == [
+        (1, [], 1, t, 1, Decimal("2.50")), (2, [3, 7], 4, t, 2, Decimal("5.00")), (4, [], 0, None, 0, none), (5, [], 0, None, 0, none),
+        (6, [], 0, None, 0, none),
+    ]
+    run = glob.glob(f"{scratch}/run=*")[0]
+    assert dict(spark.read.parquet(f"{run}/accounts").collect()) == {1: 1, 2: 2, 3: 2, 4: 4, 5: 5, 6: 6, 7: 2}
+    written = sorted(r["customer_id"] for r in spark.read.parquet(f"{run}/rental").collect())
+    assert written == [1, 1, 2, 2, 2, 2, 2, 99]
+    assert sorted(r["customer_id"] for r in spark.read.parquet(f"{run}/payment").collect()) == [1, 2, 2, 2, 99]
+
+
+def test_fact_table_has_one_copy_of_each_rental_after_a_rerun(spark, small, scratch):
+    tables, target = f"{scratch}/tables", f"{scratch}/facts"
+    for name in jobs.FACT_TABLES:
+        read_table(spark, small, name).write.parquet(f"{tables}/{name}.parquet")
+    first = jobs.store_rental_facts(spark, tables, target)
+    ids = sorted(r["rental_id"] for r in first.collect())
+    moved = read_table(spark, small, "rental").where(F.col("rental_id") == ids[0]).limit(1).withColumns({
+        "rental_date": F.lit("2031-05-06 00:00:00").cast("timestamp_ntz"), "last_update": F.lit("2031-05-06 00:00:00").cast("timestamp_ntz"),
+    })
+    moved.write.mode("append").parquet(f"{tables}/rental.parquet")
+    again = jobs.store_rental_facts(spark, tables, target)
+    assert sorted(r["rental_id"] for r in again.collect()) == ids == sorted(set(ids))
+    assert [r["rental_id"] for r in again.where("month = '2031-05'").collect()] == ids[:1]
+    run = merged.newest_commit(spark, target)[1]["all"]
+    assert os.path.isdir(f"{target}/data/{run}/month=2031-05")
 
 
 def test_text_export_lines_parse_back(spark, small, scratch):

@@ -79,10 +79,17 @@ def test_sign_ups_get_defaults_and_fresh_ids(spark):
                and r["last_update"] == dt.datetime(2025, 1, 1) for r in out)
 
 
-@pytest.mark.parametrize("value", ["3000000000", "x1"])
+@pytest.mark.parametrize("value", ["10000000000000000000", "x1"])
 def test_book_ids_that_do_not_fit_stop_the_load(spark, scratch, value):
     path = os.path.join(scratch, "books.csv")
     with open(path, "w") as out:
         out.write(f"id,authorId,title,link,releaseDate\n{value},1,t,l,1/2/03\n")
     with pytest.raises(Exception, match="MALFORMED"):
         loads.load_books(spark, path).collect()
+
+
+def test_book_ids_are_64_bit(spark, scratch):
+    path = write(os.path.join(scratch, "books.csv"), "id,authorId,title,link,releaseDate\n3000000000,4000000000,t,l,1/2/03\n")
+    books = loads.load_books(spark, path)
+    assert dict(books.dtypes)["id"] == dict(books.dtypes)["authorId"] == "bigint"
+    assert tuple(books.first()) == (3000000000, 4000000000, "t", "l", dt.date(2003, 1, 2))
