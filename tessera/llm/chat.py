@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Turn numbers whose prefixes are hashed together, so that a long conversation is the work of many tasks.
 BLOCK_TURNS = 1000
 
 
@@ -75,8 +76,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 def format_conversations(conversations: DataFrame) -> DataFrame:
     """Render every maximal conversation with ChatML-style turn markers.
 
-    Returns conv_id, part, n_turns and text.  A conversation is one row (part 0) unless its turn
-    numbers pass 1,000; then it comes in parts of 1,000 turn numbers, in order and uncut.  Turns are
+    Returns conv_id, n_turns and text, one row a conversation of any length.  Turns are
     ordered by number, then role and text.  Exactly repeated rows count once; rows without a conv_id
     or turn number cannot be placed and are left out; a null role reads as ``user``, a null text as
     empty.  An empty table gives an empty result; further columns are ignored.
@@ -92,7 +92,7 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
         turns.join(maximal_conversations(turns), "conv_id", "left_semi")
         .withColumn("t", F.struct("role", "text"))
         .withColumn("line", rendered)
-        .groupBy("conv_id", F.floor(F.col("turn") / BLOCK_TURNS).alias("part"))
+        .groupBy("conv_id")
         .agg(F.count("*").alias("n_turns"), ordered.alias("lines"))
-        .select("conv_id", "part", "n_turns", F.array_join("lines.line", "").alias("text"))
+        .select("conv_id", "n_turns", F.array_join("lines.line", "").alias("text"))
     )

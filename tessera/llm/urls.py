@@ -37,7 +37,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     A rule fits its host and every subdomain when the url's path starts with the rule's path.  The
     longest fitting rule wins; of equally long ones that with the longer host, then ``block``.  A url
     that no rule fits gets ``default``.  Repeated urls are judged once.  Input columns named like a
-    new one are replaced; an empty table gives an empty result; rules with a null part fit nothing.
+    new one are replaced; an empty table gives an empty result; rules with a null part fit nothing.  The
+    work for a url grows with the labels of its host and with the depth of the rules, not with its own folders.
     """
     named = with_host_and_path(pages.drop("rule", "verdict"), url)
     places = named.select("host", "path").distinct()
@@ -47,9 +48,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         F.sequence(F.lit(1), F.size(labels)),
         lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."),
     )
-    parts = F.split("path", "/")
+    # No rule fits a folder deeper than the deepest rule's own, however many a path has.
+    deepest = rules.agg(F.max(F.size(F.split("path", "/")))).first()[0] or 1
+    parts = F.split("path", "/", deepest + 1)
     folders = F.transform(
-        F.sequence(F.lit(0), F.size(parts) - 1),
+        F.sequence(F.lit(0), F.least(F.size(parts), F.lit(deepest)) - 1),
         lambda i: F.when(i == 0, F.lit("")).otherwise(F.concat(F.array_join(F.slice(parts, F.lit(1), i), "/"), F.lit("/"))),
     )
     # A path "/en/7" has the directory prefixes "", "/" and "/en/".

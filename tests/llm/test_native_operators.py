@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import pytest
 
@@ -47,15 +48,37 @@ def test_snapshots_collapse_into_the_longest_conversation(spark, monkeypatch, bl
         (None, 0, "user", "lost", "x"), (8, None, "user", "lost", "x"),
     ]
     table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string, part string")
-    got = {}
-    for row in chat.format_conversations(table).orderBy("conv_id", "part").collect():
-        got[row.conv_id] = got.get(row.conv_id, "") + row.text
+    got = {row.conv_id: row.text for row in chat.format_conversations(table).collect()}
     assert sorted(got) == [2, 4, 6, 7]
     assert got[2] == "<|im_start|>user\na<|im_end|>\n<|im_start|>assistant\nb<|im_end|>\n<|im_start|>user\nc<|im_end|>\n"
     assert got[7].count("<|im_end|>") == 2
     assert chat.format_conversations(table.limit(0)).count() == 0
 
 
+def test_conversations_equal_those_kept_by_comparing_all(spark):
+    draw = random.Random(4)
+    talks = {i: [draw.choice("ab") for _ in range(draw.randrange(1, 7))] for i in range(80)} | {100: ["a"] * 1500, 101: ["a"] * 1499}
+    kept = {i for i, t in talks.items() if not any(o[: len(t)] == t and (len(o) > len(t) or j < i) for j, o in talks.items() if j != i)}
+    table = spark.createDataFrame([r for i, t in talks.items() for r in conversation(i, *t)], "conv_id long, turn long, role string, text string, x string")
+    got = {r.conv_id: r.n_turns for r in chat.format_conversations(table).collect()}
+    assert got == {i: len(talks[i]) for i in kept} and got[100] == 1500
+
+
+def test_verdicts_equal_trying_every_rule(spark):
+    draw = random.Random(6)
+    name = lambda parts, mark: mark.join(draw.choice(["a", "b", "ab"]) for _ in range(draw.randrange(1, parts)))
+    rules = [(draw.choice(["block", "allow"]), name(4, "."), "/" + name(4, "/") * draw.randrange(2)) for _ in range(12)]
+    pages = [(i, f"http://{name(5, '.')}/{name(6, '/')}") for i in range(300)] + [(999, "http://x.a/" + "b/" * 200_000)]
+
+    def verdict(url):
+        host, _, path = url[7:].partition("/")
+        fits = [r for r in rules if f".{host}".endswith(f".{r[1]}") and f"/{path}".startswith(r[2])]
+        return max(fits, key=lambda r: (len(r[1]) + len(r[2]), len(r[1]), r[0] == "block", r[1] + r[2]), default=("allow",))[0]
+
+    judged = urls.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), urls.rule_table(spark, rules))
+    assert {r.page_id: r.verdict for r in judged.collect()} == {i: verdict(url) for i, url in pages}
+
+
 QUESTION = "A train leaves with Anna on board and travels 120 km before Anna gets off, then it returns 120 km in the rain, how fast was it"
 
 
