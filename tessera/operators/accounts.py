@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.columns import overdue_days, whole_days_between
 from tessera.operators.rentals import MONEY, current_rentals, unique_payments
 
 
@@ -42,3 +45,39 @@ def account_summary(accounts: DataFrame, rental: DataFrame, payment: DataFrame)
         "customer_id", "merged_ids", F.coalesce("rentals", F.lit(0)).alias("rentals"), "last_rental",
         F.coalesce("payments", F.lit(0)).alias("payments"), F.coalesce("paid", F.lit(0).cast(MONEY)).alias("paid"),
     )
+
+
+#: Debts by age in days: column and least age, oldest first.
+AGES = (("due_90_up", 90), ("due_60_89", 60), ("due_30_59", 30), ("due_0_29", 0))
+
+
+def balance_ageing(
+    renter: DataFrame, rental: DataFrame, inventory: DataFrame, film: DataFrame, payment: DataFrame, as_of: str | dt.datetime
+) -> DataFrame:
+    """What each renter owes at a moment, by the age of the debt, and any credit.
+
+    A rental is charged on its date with the film's rate and 1.00 for each day late; a refund is a charge too.
+    Payments settle the oldest charges first, so sums by age are enough: each age takes what older ones have left.
+    """
+    moment = F.lit(str(as_of)).cast("timestamp_ntz")
+    copies = inventory.join(film, "film_id").select("inventory_id", "rental_rate", "rental_duration")
+    fee = F.col("rental_rate") + overdue_days("rental_date", "return_date", "rental_duration")
+    charges = current_rentals(rental).where(F.col("rental_date") <= moment).join(copies, "inventory_id").select(
+        "customer_id", F.col("rental_date").alias("at"), fee.cast(MONEY).alias("charge")
+    )
+    payments = unique_payments(payment).where(F.col("payment_date") <= moment)
+    refunds = payments.where("amount < 0").select("customer_id", "payment_date", (-F.col("amount")).cast(MONEY))
+    paid = payments.where("amount >= 0").groupBy("customer_id").agg(F.sum("amount").cast(MONEY).alias("left"))
+    age = whole_days_between("at", moment)
+    newer = dict(zip([name for name, _ in AGES], [None, *[least for _, least in AGES]]))
+    sums = [
+        F.sum(F.when((age >= least) & (F.lit(True) if newer[name] is None else age < newer[name]), F.col("charge"))).alias(name)
+        for name, least in AGES
+    ]
+    owed = renter.select("customer_id").join(charges.union(refunds).groupBy("customer_id").agg(*sums), "customer_id", "left")
+    owed = owed.join(paid, "customer_id", "left").na.fill(0)
+    for name, _ in AGES:
+        rest = F.col(name) - F.col("left")
+        none = F.lit(0).cast(MONEY)
+        owed = owed.withColumns({name: F.greatest(rest, none).cast(MONEY), "left": F.greatest(-rest, none).cast(MONEY)})
+    return owed.select("customer_id", *[name for name, _ in AGES[::-1]], F.col("left").alias("credit"))

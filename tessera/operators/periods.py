@@ -80,3 +80,40 @@ def rentals_as_of(versions: DataFrame, at: str | dt.datetime) -> DataFrame:
     moment = F.lit(str(at)).cast("timestamp_ntz")
     held = versions.where((F.col("valid_from") <= moment) & (F.col("valid_to").isNull() | (F.col("valid_to") > moment)))
     return held.withColumnRenamed("valid_from", "last_update").select(*RENTAL_COLUMNS)
+
+
+def copy_demand(inventory: DataFrame, rental: DataFrame) -> DataFrame:
+    """Per film and store: copies, the most of them out at once and since when, and how often none was left.
+
+    A copy out on several rentals at once counts once.  Comings and goings at the same moment count together, so a
+    copy that is handed over directly was never in.  Each copy is followed by itself first; only its own changes
+    between in and out go on to its film.
+    """
+    held = current_rentals(rental).where("return_date IS NULL OR return_date > rental_date")
+    moves = F.explode(F.array(
+        F.struct(F.col("rental_date").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("return_date").alias("at"), F.lit(-1).alias("change")),
+    ))
+    moves = held.select("inventory_id", moves.alias("m")).select("inventory_id", "m.*").where("at IS NOT NULL")
+    one = Window.partitionBy("inventory_id").orderBy("at")
+    rented = moves.groupBy("inventory_id", "at").agg(F.sum("change").alias("change")).withColumn("rentals", F.sum("change").over(one))
+    is_out = (F.col("rentals") > 0).cast("int")
+    changes = rented.select("inventory_id", "at", (is_out - F.coalesce(F.lag(is_out).over(one), F.lit(0))).alias("change")).where("change <> 0")
+
+    shelf = ["film_id", "store_id"]
+    copies = inventory.groupBy(*shelf).agg(F.count("*").alias("copies"))
+    order = Window.partitionBy(*shelf).orderBy("at")
+    levels = (
+        changes.join(inventory.select("inventory_id", *shelf), "inventory_id")
+        .groupBy(*shelf, "at").agg(F.sum("change").alias("change"))
+        .withColumn("out", F.sum("change").over(order))
+        .join(copies, shelf)
+    )
+    empties = (F.col("out") == F.col("copies")) & (F.col("change") > 0)
+    peaks = levels.groupBy(*shelf).agg(
+        F.max("out").alias("peak_out"), F.min_by("at", F.struct(-F.col("out"), "at")).alias("peak_from"), F.count_if(empties).alias("times_all_out")
+    )
+    zero = F.lit(0).cast("long")
+    return copies.join(peaks, shelf, "left").select(
+        *shelf, "copies", F.coalesce("peak_out", zero).alias("peak_out"), "peak_from", F.coalesce("times_all_out", zero).alias("times_all_out")
+    )

@@ -48,3 +48,25 @@ def risk_report(quotes: DataFrame) -> DataFrame:
         F.count("*").alias("days"), F.stddev_samp("gain").alias("volatility"), F.min("fall").alias("max_drawdown"),
         F.try_divide(F.covar_samp("gain", "market"), F.var_samp(market_gain)).alias("beta"),
     )
+
+
+def crossover_backtest(quotes: DataFrame, short: int = 50, long: int = 200) -> DataFrame:
+    """Per ticker, what holding it only after days with a ``short`` mean above the ``long`` mean would have returned.
+
+    Means are of the adjusted close over the ticker's own days, gaps not filled.  Means closer than a billionth are
+    equal.  The test starts on the day after the first ``long`` days and is set against always holding from there.
+    """
+    rows = quotes.select(F.col("Ticker").alias("ticker"), F.col("Date").alias("date"), F.col("Adj_Close").alias("price")).distinct()
+    order = Window.partitionBy("ticker").orderBy("date")
+    quick, slow = (F.avg("price").over(order.rowsBetween(1 - n, Window.currentRow)) for n in (short, long))
+    days = rows.select(
+        "ticker", "date", F.row_number().over(order).alias("day"), (quick - slow > F.abs(slow) * 1e-9).alias("signal"),
+        F.coalesce(F.try_divide("price", F.lag("price").over(order)), F.lit(1.0)).alias("growth"),
+    )
+    held = F.coalesce(F.lag("signal").over(order), F.lit(False)) & (F.col("day") > long)
+    tested = days.withColumn("held", held).withColumn("enters", F.col("held") & ~F.lag("held", 1, False).over(order))
+    product = F.product(F.when(F.col("held"), F.col("growth")))
+    return tested.where(F.col("day") > long).groupBy("ticker").agg(
+        F.count("*").alias("days"), F.count_if("held").alias("held_days"), F.count_if("enters").alias("entries"),
+        (F.coalesce(product, F.lit(1.0)) - 1).alias("rule_return"), (F.product("growth") - 1).alias("hold_return"),
+    )

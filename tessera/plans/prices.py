@@ -253,3 +253,23 @@ SELECT ticker, CAST(year AS INTEGER) AS year, count(*) AS days, stddev_samp(gain
        covar_samp(gain, market) / nullif(var_samp(market) FILTER (WHERE gain IS NOT NULL), 0) AS beta
 FROM r JOIN m USING (date) GROUP BY ticker, year
 """
+
+
+def crossover_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker, holding it while its 50-day mean is above its 200-day mean, against always holding it."""
+    return series.crossover_backtest(_quotes(spark, tables_dir))
+
+
+CROSSOVER_BACKTEST_SQL = """
+WITH q AS (SELECT DISTINCT Ticker AS ticker, Date AS date, Adj_Close AS price FROM daily_quotes),
+d AS (SELECT ticker, date, row_number() OVER w AS day, coalesce(price / nullif(lag(price) OVER w, 0), 1) AS growth,
+             avg(price) OVER (PARTITION BY ticker ORDER BY date ROWS 49 PRECEDING) AS quick,
+             avg(price) OVER (PARTITION BY ticker ORDER BY date ROWS 199 PRECEDING) AS slow
+      FROM q WINDOW w AS (PARTITION BY ticker ORDER BY date)),
+h AS (SELECT *, day > 200 AND lag(quick - slow > abs(slow) * 1e-9) OVER w AS held
+      FROM d WINDOW w AS (PARTITION BY ticker ORDER BY date)),
+e AS (SELECT *, held AND NOT coalesce(lag(held) OVER (PARTITION BY ticker ORDER BY date), false) AS enters FROM h)
+SELECT ticker, count(*) AS days, count(*) FILTER (WHERE held) AS held_days, count(*) FILTER (WHERE enters) AS entries,
+       coalesce(product(growth) FILTER (WHERE held), 1) - 1 AS rule_return, product(growth) - 1 AS hold_return
+FROM e WHERE day > 200 GROUP BY ticker
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import catalog, periods, rentals, sales
+from tessera.operators import accounts, catalog, periods, rentals, sales
 from tessera.sources.tables import read_table
 
 # Parameters the scheduled reports run with.
@@ -622,3 +622,57 @@ SELECT a.inventory_id, a.rental_id AS first_rental_id, b.rental_id AS second_ren
 FROM held a JOIN held b ON a.inventory_id = b.inventory_id AND b.rental_date < a.until
      AND (a.rental_date < b.rental_date OR a.rental_date = b.rental_date AND a.rental_id < b.rental_id)
 """
+
+
+def film_copy_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per film and store, how many copies were ever out at once and how often none was left."""
+    return periods.copy_demand(*_t(spark, tables_dir, "inventory", "rental"))
+
+
+FILM_COPY_DEMAND_SQL = f"""
+WITH {_CUR},
+held AS (SELECT inventory_id, rental_date AS a, coalesce(return_date, 'infinity') AS b FROM cur
+         WHERE return_date IS NULL OR return_date > rental_date),
+moments AS (SELECT DISTINCT i.film_id, i.store_id, t.ts FROM inventory i JOIN (
+              SELECT inventory_id, a AS ts FROM held UNION SELECT inventory_id, b FROM held WHERE b < 'infinity') t
+            ON t.inventory_id = i.inventory_id),
+levels AS (SELECT m.film_id, m.store_id, m.ts, count(DISTINCT h.inventory_id) AS out
+           FROM moments m JOIN inventory i ON i.film_id = m.film_id AND i.store_id = m.store_id
+           LEFT JOIN held h ON h.inventory_id = i.inventory_id AND h.a <= m.ts AND h.b > m.ts GROUP BY ALL),
+copies AS (SELECT film_id, store_id, count(*) AS copies FROM inventory GROUP BY ALL),
+steps AS (SELECT l.*, copies, coalesce(lag(out) OVER (PARTITION BY l.film_id, l.store_id ORDER BY ts), 0) AS before
+          FROM levels l JOIN copies c ON c.film_id = l.film_id AND c.store_id = l.store_id)
+SELECT c.film_id, c.store_id, c.copies, coalesce(max(out), 0) AS peak_out,
+       arg_min(ts, (-out, ts)) FILTER (WHERE out > 0) AS peak_from, count(*) FILTER (WHERE out = s.copies AND before < out) AS times_all_out
+FROM copies c LEFT JOIN steps s ON s.film_id = c.film_id AND s.store_id = c.store_id GROUP BY ALL
+"""
+
+
+def balance_ageing(spark: SparkSession, tables_dir: str, as_of: str = BALANCE_AS_OF) -> DataFrame:
+    """What each renter owes at a moment, split by the age of the debt."""
+    return accounts.balance_ageing(*_t(spark, tables_dir, "renter", "rental", "inventory", "film", "payment"), as_of)
+
+
+BALANCE_AGEING_SQL = f"""
+WITH {_CUR}, {_PAY},
+charges AS (
+  SELECT customer_id, rental_date AS ts, rental_rate + CASE WHEN return_date IS NULL THEN 0
+         ELSE greatest(date_diff('microsecond', rental_date, return_date) // 86400000000 - rental_duration, 0) END AS charge
+  FROM cur JOIN inventory i ON cur.inventory_id = i.inventory_id JOIN film f ON f.film_id = i.film_id
+  WHERE rental_date <= TIMESTAMP '{BALANCE_AS_OF}'
+  UNION ALL SELECT customer_id, payment_date, -amount FROM pay WHERE amount < 0 AND payment_date <= TIMESTAMP '{BALANCE_AS_OF}'),
+paid AS (SELECT customer_id, sum(amount) AS paid FROM pay WHERE amount >= 0 AND payment_date <= TIMESTAMP '{BALANCE_AS_OF}' GROUP BY 1),
+-- Each charge in order of time, with what is still unpaid of it.
+open AS (
+  SELECT c.customer_id, date_diff('microsecond', ts, TIMESTAMP '{BALANCE_AS_OF}') // 86400000000 AS age,
+         least(charge, greatest(sum(charge) OVER (PARTITION BY c.customer_id ORDER BY ts ROWS UNBOUNDED PRECEDING) - coalesce(paid, 0), 0)) AS due
+  FROM charges c LEFT JOIN paid p ON p.customer_id = c.customer_id),
+dues AS (SELECT customer_id, sum(due) FILTER (WHERE age < 30) AS a, sum(due) FILTER (WHERE age BETWEEN 30 AND 59) AS b,
+                sum(due) FILTER (WHERE age BETWEEN 60 AND 89) AS c, sum(due) FILTER (WHERE age >= 90) AS d FROM open GROUP BY 1),
+total AS (SELECT customer_id, sum(charge) AS charged FROM charges GROUP BY 1)
+SELECT r.customer_id, CAST(coalesce(a, 0) AS DECIMAL(38,2)) AS due_0_29, CAST(coalesce(b, 0) AS DECIMAL(38,2)) AS due_30_59,
+       CAST(coalesce(c, 0) AS DECIMAL(38,2)) AS due_60_89, CAST(coalesce(d, 0) AS DECIMAL(38,2)) AS due_90_up,
+       CAST(greatest(coalesce(paid, 0) - coalesce(charged, 0), 0) AS DECIMAL(38,2)) AS credit
+FROM renter r LEFT JOIN dues ON dues.customer_id = r.customer_id LEFT JOIN paid ON paid.customer_id = r.customer_id
+LEFT JOIN total ON total.customer_id = r.customer_id
+"""
