@@ -18,12 +18,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
-from tessera.operators import accounts, catalog, facts, periods, prices, rentals, sales
+from tessera.operators import accounts, catalog, facts, lateness, periods, prices, rentals, sales
 from tessera.plans import prices as price_plans
 from tessera.plans import quality as quality_plans
 from tessera.session import run_id, work_dir
 from tessera.sources import files, jdbc
-from tessera.sources.merged import merge_rows, replace_rows
+from tessera.sources.merged import merge_rows, read_stored, replace_rows
 from tessera.sources.tables import read_table
 
 # Column layout of the vendor's daily quote export (header names may differ in case).
@@ -244,6 +244,60 @@ FROM accounts a LEFT JOIN r ON r.survivor = a.survivor LEFT JOIN p ON p.survivor
 GROUP BY a.survivor
 """
 
+#: Stands in rentals and payments for renters who had their data erased.
+ERASED = -1
+
+
+def erase_renters(spark: SparkSession, store: str, requests: DataFrame) -> DataFrame:
+    """Erase the renters that ``requests`` names by customer_id, and their other accounts, from the tables at ``store``.
+
+    Accounts that share an email address belong to one person.  Their rows leave ``renter``; their rentals and payments
+    stay with customer_id -1, so counts and sums don't change.  ``renter`` is replaced last: until then a stopped run
+    finds the same accounts when it's repeated, and afterwards there is nothing left to erase.  Returns one row per
+    erased account with the rows changed for it; fails if one of them is still named anywhere.
+    """
+    tables = {name: read_stored(spark, f"{store}/{name}") for name in ("rental", "payment", "renter")}
+    named = requests.select("customer_id").distinct()
+    people = accounts.surviving_accounts(tables["renter"])
+    erased = people.join(people.join(named, "customer_id", "left_semi").select("survivor").distinct(), "survivor", "left_semi")
+    erased = erased.select("customer_id").join(named.withColumn("requested", F.lit(True)), "customer_id", "left")
+    report = erased.select("customer_id", F.coalesce("requested", F.lit(False)).alias("requested"))
+    for name in ("rental", "payment"):
+        rows = tables[name].groupBy("customer_id").agg(F.count("*").alias(f"{name}_rows"))
+        report = report.join(rows, "customer_id", "left").na.fill(0, [f"{name}_rows"])
+    path = f"{store}/erasures/run={run_id()}"
+    report.write.parquet(path)
+    report = spark.read.parquet(path)
+    gone = report.select("customer_id", F.lit(ERASED).cast("long").alias("survivor"))
+    for name in ("rental", "payment"):
+        tables[name] = replace_rows(spark, f"{store}/{name}", accounts.with_survivor(tables[name], gone))
+    tables["renter"] = replace_rows(spark, f"{store}/renter", tables["renter"].join(gone, "customer_id", "left_anti").select(*tables["renter"].columns))
+    for name, rows in tables.items():
+        if not rows.join(gone, "customer_id", "left_semi").isEmpty():
+            raise RuntimeError(f"{name} still names an erased renter")
+    return report
+
+
+def run_late_return_risk(spark: SparkSession, rental: DataFrame, inventory: DataFrame, film: DataFrame, out_path: str) -> DataFrame:
+    """Learn how likely rentals are to come back late, and score the open and the held-out ones.
+
+    Keeps the model and its error on the held-out rentals in ``<out>/run=<id>/model`` and ``/error``.
+    """
+    cases, folder = lateness.lateness_cases(rental, inventory, film), f"{out_path}/run={run_id()}"
+    model = lateness.fit_lateness(cases)
+    if model:
+        model.save(f"{folder}/model")
+    scored = lateness.late_risk(cases.where("late IS NULL OR held_out"), model)
+    lateness.risk_error(scored).write.parquet(f"{folder}/error")
+    return scored.select("rental_id", "customer_id", "held_out", "late_risk")
+
+
+def late_return_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The estimated probability that each rental still out comes back late; model and error go under the work folder."""
+    tables = (read_table(spark, tables_dir, name) for name in ("rental", "inventory", "film"))
+    return run_late_return_risk(spark, *tables, work_dir(spark, "late-risk"))
+
+
 FACT_TABLES = ("rental", "inventory", "film", "film_category", "category", "renter", "payment")
 
 

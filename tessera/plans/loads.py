@@ -3,7 +3,9 @@ several formats, and new renter sign-ups with defaults and fresh ids."""
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tessera.operators import quality, tables
 from tessera.sources import files
+from tessera.sources.merged import file_system
 
 # Declared layout of the books CSV; releaseDate stays text until parsed as M/d/yy.
 BOOK_SCHEMA = StructType([
@@ -107,3 +110,51 @@ def sign_up_renters(renter: DataFrame, new_rows: DataFrame, load_date: str | dt.
     }
     keep = [c for c in new_rows.columns if c not in RENTER_COLUMNS]
     return quality.fill_defaults(new_rows, defaults, "customer_id", top, keep + RENTER_COLUMNS)
+
+
+def column_key(name: str) -> str:
+    """A column name without what deliveries vary: case, spaces and underscores."""
+    return name.lower().replace(" ", "").replace("_", "")
+
+
+def archive_headers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """File -> column names, for every CSV file below a folder.  Only first lines are read."""
+    fs, path = file_system(spark, folder)
+    found, headers = fs.listFiles(path, True), {}
+    while found.hasNext():
+        file = found.next().getPath()
+        if file.getName().startswith(("_", ".")):
+            continue
+        lines = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(fs.open(file), "UTF-8"))
+        try:
+            headers[file.toString()] = next(csv.reader([lines.readLine() or ""]), [])
+        finally:
+            lines.close()
+    return headers
+
+
+def load_archive(spark: SparkSession, folder: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """CSV files whose columns changed over time, as one table of ``schema``.
+
+    Columns are matched by name, whatever their place; one that a file lacks is null there.  Files with the same
+    header are read together.  A value that doesn't fit its type stops the load.  Returns the table and a report of
+    (file, missing, unknown): the columns of the schema that each file lacks, and those it has besides.
+    """
+    wanted = {column_key(field.name): field for field in schema}
+    headers, alike = archive_headers(spark, folder), defaultdict(list)
+    for file, names in headers.items():
+        alike[tuple(names)].append(file)
+    table = spark.createDataFrame([], schema)
+    for names, paths in sorted(alike.items()):
+        keys = [column_key(name) for name in names]
+        if len(set(keys)) < len(keys):
+            raise ValueError(f"{paths[0]} has two columns of the same name")
+        own = StructType([StructField(key, wanted[key].dataType if key in wanted else StringType()) for key in keys])
+        rows = spark.read.schema(own).option("header", True).option("mode", "FAILFAST").csv(paths)
+        columns = [(F.col(key) if key in keys else F.lit(None).cast(field.dataType)).alias(field.name) for key, field in wanted.items()]
+        table = table.unionByName(rows.select(*columns))
+    report = [
+        (file, [f.name for key, f in wanted.items() if key not in map(column_key, names)], [n for n in names if column_key(n) not in wanted])
+        for file, names in sorted(headers.items())
+    ]
+    return table, spark.createDataFrame(report, "file string, missing array<string>, unknown array<string>")

@@ -17,18 +17,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tessera.session import run_id
 
 
-def _fs_and_path(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system of a path, and the path as it takes it."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
 
 
 def newest_commit(spark: SparkSession, target: str) -> tuple[int, dict[str, str]]:
     """(highest commit number, part -> folder of its rows as of the newest commit that can be read)."""
-    fs, log = _fs_and_path(spark, f"{target}/commits")
+    fs, log = file_system(spark, f"{target}/commits")
     names = [status.getPath().getName() for status in fs.listStatus(log)] if fs.exists(log) else []
     numbers = sorted((int(name) for name in names if name.isdigit()), reverse=True)
     for number in numbers:
-        stream = fs.open(_fs_and_path(spark, f"{target}/commits/{number:08d}")[1])
+        stream = fs.open(file_system(spark, f"{target}/commits/{number:08d}")[1])
         try:
             return numbers[0], json.loads(bytes(stream.readAllBytes()))
         except ValueError:
@@ -41,7 +42,7 @@ def newest_commit(spark: SparkSession, target: str) -> tuple[int, dict[str, str]
 def commit(spark: SparkSession, target: str, number: int, folders: dict[str, str]) -> bool:
     """Publish a list of folders; False when another change has taken the number."""
     jvm = spark._jvm
-    fs, draft = _fs_and_path(spark, f"{target}/commits/.{number:08d}-{uuid.uuid4().hex}")
+    fs, draft = file_system(spark, f"{target}/commits/.{number:08d}-{uuid.uuid4().hex}")
     path = jvm.org.apache.hadoop.fs.Path(f"{target}/commits/{number:08d}")
     stream = fs.create(draft, False)
     stream.write(bytearray(json.dumps(folders, sort_keys=True).encode()))
@@ -88,10 +89,11 @@ def merge_rows(
     return read_stored(spark, target)
 
 
-def replace_rows(spark: SparkSession, target: str, rows: DataFrame, partition: str) -> DataFrame:
-    """Replace the whole table by ``rows``, in one folder for each value of ``partition``.  Returns the new table."""
+def replace_rows(spark: SparkSession, target: str, rows: DataFrame, partition: str | None = None) -> DataFrame:
+    """Replace the whole table by ``rows``, in one folder for each value of ``partition`` if given.  Returns the new table."""
     run = run_id()
-    rows.hint("rebalance", partition).write.partitionBy(partition).parquet(f"{target}/data/{run}")
+    writer = rows.hint("rebalance", partition).write.partitionBy(partition) if partition else rows.write
+    writer.parquet(f"{target}/data/{run}")
     while not commit(spark, target, newest_commit(spark, target)[0] + 1, {"all": run}):
         pass
     return read_stored(spark, target)

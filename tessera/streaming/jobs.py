@@ -159,6 +159,43 @@ def items_out_by_store(spark: SparkSession, changelog_dir: str, inventory: DataF
     )
 
 
+def start_rental_payments(spark: SparkSession, rental_dir: str, payment_dir: str, changelog_dir: str, checkpoint_dir: str,
+                          available_now: bool = True, interval: str = "1 minute",
+                          max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Match payments to rentals as both arrive, in any order.
+
+    The state keeps, per rental id, the newest version of the rental and its earliest payment above 0, so either side
+    waits for the other as long as it takes.  Changed rentals are appended to a changelog each batch.
+    """
+    rental = file_stream(spark, rental_dir, RENTAL_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    payment = file_stream(spark, payment_dir, PAYMENT_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    version = F.struct("customer_id", "rental_date")
+    arrived = rental.select("rental_id", version.alias("version"), "last_update").unionByName(
+        payment.select("rental_id", "payment_date", F.when(F.col("amount") > 0, F.col("payment_date")).alias("paid_on")),
+        allowMissingColumns=True,
+    )
+    matched = arrived.groupBy("rental_id").agg(
+        F.max_by("version", "last_update").alias("version"), F.min("paid_on").alias("paid_on"), F.max("payment_date").alias("latest")
+    )
+    writer = (matched.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(changelog_writer(changelog_dir)))
+    return _trigger(writer, available_now, interval).start()
+
+
+def unpaid_rentals(spark: SparkSession, changelog_dir: str, days: int = 7, snapshot: str | None = None) -> DataFrame:
+    """Rentals that nobody paid for within ``days`` days, as of the latest payment seen.
+
+    An alert is there as long as it holds: a payment made in time that arrives late withdraws it.
+    """
+    matched = read_changelog(spark, changelog_dir, ["rental_id"], snapshot)
+    latest = matched.agg(F.max("latest")).first()[0]
+    due = F.col("version.rental_date") + F.make_dt_interval(F.lit(days))
+    late = F.col("paid_on").isNull() | (F.col("paid_on") > F.col("due"))
+    return matched.where("version IS NOT NULL").withColumn("due", due).where(late & (F.col("due") <= F.lit(latest).cast("timestamp_ntz"))).select(
+        "rental_id", "version.customer_id", "version.rental_date", "due", "paid_on"
+    )
+
+
 # --- quotes -------------------------------------------------------------------------------------
 
 def start_quote_monthly_summary(spark: SparkSession, source_dir: str, changelog_dir: str, checkpoint_dir: str,
