@@ -33,12 +33,13 @@ UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\
 
 def plain_words(text: Column) -> Column:
     """Words in lower case, joined by one space, with marks before capitalised ones; numbers keep their separators."""
-    inside = F.regexp_replace(text, r"(?=\p{Lu})(?<=[\p{Ll}\d,;] )", NAME)
+    inside = F.regexp_replace(text, r"(?<= )(?=\p{Lu})(?<=[\p{Ll}\d,;] )", NAME)
     marked = F.regexp_replace(inside, r"(?=\p{Lu})(?<![\p{L}\p{N}" + NAME + "])", START)
     spaced = F.regexp_replace(F.lower(marked), UNSPACED, " $0 ")
-    # Separators collapse by one plain class: a repeated group would need the stack for each character of a long line.
-    split = F.regexp_replace(spaced, r"(?<!\d)[.,]|[.,](?!\d)", " ")
-    return F.trim(F.regexp_replace(split, r"[^\p{L}\p{N}.," + NAME + START + "]+", " "))
+    # A run of separators, unless it's one point or comma between digits.  A plain class is repeated here: a repeated
+    # group would need the stack for each character of a long line.
+    other = r"[^\p{L}\p{N}" + NAME + START + "]"
+    return F.trim(F.regexp_replace(spaced, other + r"(?<!\d[.,](?=\d))" + other + "*+", " "))
 
 
 def readings(words: Column) -> list[Column]:
@@ -56,6 +57,18 @@ def template(words: Column) -> Column:
     return F.regexp_replace(measured, r"(?<![^ ])\d[\d.,]*(?= |$)", NUMBER)
 
 
+def anchor_templates(words: Column) -> list[Column]:
+    """The templates of all readings at little cost: numbers and units are replaced once, before names are."""
+    units = "|".join(sorted(UNITS, key=len, reverse=True))
+    measured = F.regexp_replace(words, r"(?<=\d )[" + NAME + START + "]?(?:" + units + r")(?= |$)", UNIT)
+    slots = F.regexp_replace(measured, r"(?<![^ ])\d[\d.,]*(?= |$)", NUMBER)
+    return [
+        F.regexp_replace(slots, "[" + NAME + START + r"]\S*+", NAME),
+        F.regexp_replace(F.translate(slots, START, ""), NAME + r"\S*+", NAME),
+        F.translate(slots, START + NAME, ""),
+    ]
+
+
 def windows(df: DataFrame, *keys: str) -> DataFrame:
     """(keys, place, shape, filled): every window of a ``words`` column as template and with its values."""
     tokens = df.select(*keys, F.split("words", " ").alias("filled"), F.split(template(F.col("words")), " ").alias("shape"))
@@ -98,6 +111,7 @@ def find_leaks(
     items = benchmark.select(F.col(item_column).alias("item"), plain_words(F.col(item_text)).alias("words"))
     rows = docs.select(F.col(id_column).alias("id"), F.col(text).alias("text"), row_key(F.col(id_column), F.col(text)).alias("key"))
     phrases = find_phrases(rows, items)
+    marked = items
     items = items.select("item", F.explode(F.array(*readings(F.col("words")))).alias("words")).distinct()
     items = items.where(F.size(F.split("words", " ")) >= LEAST_WORDS).withColumn("question", F.xxhash64("item", "words"))
     asked = windows(items, "item", "question").withColumn("hash", F.xxhash64(F.array_join("shape", " ")))
@@ -106,11 +120,20 @@ def find_leaks(
     block = F.lit(r"(?:\S++ ){%d}\S++" % (WINDOW - 1))
     # Windows of names and numbers alone would hit any table, so there the values themselves are the anchor.
     values = F.lit(r"(?<![^ ])(?:[{0}\d]\S*+ ){{{1}}}[{0}\d]\S*+".format(NAME, WINDOW - 1))
-    ways = readings(F.col("words"))
-    found = [F.regexp_extract_all(template(w), block, F.lit(0)) for w in ways]
-    blocks = F.array_distinct(F.concat(*found, F.regexp_extract_all(ways[0], values, F.lit(0))))
+    slots_only = "(?:[{0}] ){{{1}}}[{0}]".format(NAME + NUMBER + UNIT, WINDOW - 1)
+    ways = anchor_templates(F.col("words"))
+    found = [F.regexp_extract_all(w, block, F.lit(0)) for w in ways]
+    in_tables = F.when(ways[0].rlike(slots_only), F.regexp_extract_all(readings(F.col("words"))[0], values, F.lit(0)))
+    blocks = F.array_distinct(F.concat(*found, F.coalesce(in_tables, F.array().cast("array<string>"))))
     worded = F.exists("shape", lambda w: w.rlike(r"\p{L}"))
-    anchors = asked.select(F.when(worded, F.col("hash")).otherwise(F.xxhash64(F.array_join("filled", " "))).alias("hash")).distinct()
+    anchors = asked.select(F.when(worded, F.col("hash")).otherwise(F.xxhash64(F.array_join("filled", " "))).alias("hash"))
+    places = F.sequence(F.lit(1), F.size("shape") - WINDOW + 1)
+    same_way = (
+        marked.where(F.size(F.split("words", " ")) >= LEAST_WORDS)
+        .select(F.explode(F.array(*ways)).alias("shape")).select(F.split("shape", " ").alias("shape"))
+        .select("shape", F.explode(places).alias("place")).select(F.slice("shape", F.col("place"), WINDOW).alias("shape"))
+    )
+    anchors = anchors.union(same_way.where(worded).select(F.xxhash64(F.array_join("shape", " ")))).distinct()
     suspects = (
         # An outer explode: a plain one makes Spark compute the blocks once more, to filter empty lists.
         rows.select("key", plain_words(F.col("text")).alias("words"))
