@@ -173,3 +173,23 @@ def establishment_register(flat: DataFrame, nested: DataFrame) -> DataFrame:
         F.when(F.length(phone_digits) >= 10, F.right(phone_digits, F.lit(10))).alias("tel"),
         "record.type", "first_start", "record.dateEnd", "records",
     )
+
+
+def open_locations(flat: DataFrame, nested: DataFrame) -> DataFrame:
+    """(county, datasetId, latitude, longitude) of every establishment whose current record is open and has a valid place.
+
+    Current records are chosen as in :func:`establishment_register`.  The nested feed lists latitude first.
+    """
+    place = lambda lat, lon, closed: F.struct(lat.alias("latitude"), lon.alias("longitude"), closed.isNotNull().alias("closed"))
+    wake = flat.groupBy(F.lit("Wake").alias("county"), F.col("HSISID").alias("datasetId")).agg(
+        F.max_by(place(F.col("Y"), F.col("X"), F.lit(None)), F.struct("RESTAURANTOPENDATE", "OBJECTID")).alias("record")
+    )
+    point = F.col("fields.geolocation")
+    durham = nested.groupBy(F.lit("Durham").alias("county"), F.col("fields.id").alias("datasetId")).agg(
+        F.max_by(
+            place(element_at_or_null(point, 0), element_at_or_null(point, 1), F.col("fields.closing_date")),
+            F.struct("record_timestamp", "recordid"),
+        ).alias("record")
+    )
+    rows = wake.union(durham).select("county", "datasetId", "record.*")
+    return rows.where("NOT closed AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180").drop("closed")

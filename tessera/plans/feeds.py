@@ -9,8 +9,9 @@ plain SQL for checking against another engine.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.operators import feeds
+from tessera.operators import feeds, places
 from tessera.session import run_id, work_dir
 from tessera.sources import files
 from tessera.sources.tables import read_table
@@ -158,3 +159,31 @@ SELECT d.county, d.datasetId, upper(trim(regexp_replace(name, '[ \t\r\n]+', ' ',
        type, first_start, dateEnd, records
 FROM digits d JOIN sums s ON d.county = s.county AND d.datasetId IS NOT DISTINCT FROM s.datasetId
 """
+
+
+def restaurant_nearest_rival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each open restaurant's nearest other one in either feed, and the distance in metres."""
+    flat, nested = read_table(spark, tables_dir, "restaurant_flat"), read_table(spark, tables_dir, "restaurant_nested")
+    found = places.nearest_others(feeds.open_locations(flat, nested), ["county", "datasetId"])
+    rival = [F.col("other.county").alias("rival_county"), F.col("other.datasetId").alias("rival_id")]
+    return found.select("county", "datasetId", *rival, "distance_m")
+
+
+# Of several restaurants at one place, the smallest id is the rival, and the greatest is the smallest one's.
+RESTAURANT_NEAREST_RIVAL_SQL = """
+WITH latest AS (
+  SELECT 'Wake' AS county, HSISID AS id, Y AS lat, X AS lon, NULL AS closed FROM restaurant_flat
+  QUALIFY row_number() OVER (PARTITION BY HSISID ORDER BY RESTAURANTOPENDATE DESC NULLS LAST, OBJECTID DESC) = 1
+  UNION ALL
+  SELECT 'Durham', fields.id, fields.geolocation[1], fields.geolocation[2], fields.closing_date FROM restaurant_nested
+  QUALIFY row_number() OVER (PARTITION BY fields.id ORDER BY record_timestamp DESC, recordid DESC) = 1),
+spots AS (SELECT county, id, lat, lon, row_number() OVER (ORDER BY county, id NULLS FIRST) AS n FROM latest
+          WHERE closed IS NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+pairs AS (SELECT a.n, b.n AS other, pow(sin(radians(b.lat - a.lat) / 2), 2)
+                 + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2) AS h
+          FROM spots a JOIN spots b ON a.n <> b.n),
+nearest AS (SELECT n, h, CASE WHEN h = 0 AND n < min(other) THEN max(other) ELSE min(other) END AS other
+            FROM (SELECT * FROM pairs QUALIFY h = min(h) OVER (PARTITION BY n)) GROUP BY n, h)
+SELECT a.county, a.id AS datasetId, b.county AS rival_county, b.id AS rival_id, 2 * 6371000.0 * asin(sqrt(h)) AS distance_m
+FROM spots a LEFT JOIN nearest ON nearest.n = a.n LEFT JOIN spots b ON b.n = nearest.other
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import accounts, catalog, periods, rentals, sales
+from tessera.operators import accounts, affinity, catalog, periods, rentals, sales, segments
 from tessera.sources.tables import read_table
 
 # Parameters the scheduled reports run with.
@@ -676,3 +676,39 @@ SELECT r.customer_id, CAST(coalesce(a, 0) AS DECIMAL(38,2)) AS due_0_29, CAST(co
 FROM renter r LEFT JOIN dues ON dues.customer_id = r.customer_id LEFT JOIN paid ON paid.customer_id = r.customer_id
 LEFT JOIN total ON total.customer_id = r.customer_id
 """
+
+
+def films_rented_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each film the five films that the same people rent most."""
+    return affinity.films_rented_together(*_t(spark, tables_dir, "rental", "inventory"))
+
+
+FILMS_RENTED_TOGETHER_SQL = f"""
+WITH {_CUR},
+rented AS (SELECT DISTINCT customer_id, film_id FROM cur JOIN inventory USING (inventory_id) WHERE customer_id <> {affinity.HOUSE_ACCOUNT}),
+renters AS (SELECT film_id, count(*) AS n FROM rented GROUP BY 1),
+pairs AS (SELECT a.film_id, b.film_id AS other_film_id, count(*) AS common
+          FROM rented a JOIN rented b ON a.customer_id = b.customer_id AND a.film_id <> b.film_id GROUP BY ALL),
+scored AS (SELECT p.*, common / (a.n + b.n - common) AS affinity
+           FROM pairs p JOIN renters a ON a.film_id = p.film_id JOIN renters b ON b.film_id = other_film_id)
+SELECT film_id, row_number() OVER (PARTITION BY film_id ORDER BY affinity DESC, other_film_id) AS place, other_film_id, common, affinity
+FROM scored QUALIFY place <= 5
+"""
+
+
+def renter_value_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every renter scored from 1 to 5 by how recently, how often and for how much they rent."""
+    return segments.value_segments(*_t(spark, tables_dir, "renter", "rental", "payment"))
+
+
+RENTER_VALUE_SEGMENTS_SQL = f"""
+WITH {_CUR}, {_PAY},
+rents AS (SELECT customer_id, max(rental_date) AS latest, count(*) AS n FROM cur GROUP BY 1),
+paid AS (SELECT customer_id, sum(amount) AS paid FROM pay GROUP BY 1),
+vals AS (SELECT r.customer_id, coalesce(latest, '-infinity') AS recency, coalesce(n, 0) AS frequency, coalesce(paid, 0) AS money
+         FROM renter r LEFT JOIN rents ON rents.customer_id = r.customer_id LEFT JOIN paid ON paid.customer_id = r.customer_id)
+SELECT customer_id, 1 + 5 * (rank() OVER (ORDER BY recency) - 1) // count(*) OVER () AS recency,
+       1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // count(*) OVER () AS frequency,
+       1 + 5 * (rank() OVER (ORDER BY money) - 1) // count(*) OVER () AS money
+FROM vals
+"""
