@@ -27,6 +27,8 @@ UNITS = (
 NAME, NUMBER, UNIT = "\u0001", "\u0002", "\u0003"
 #: Marks a capitalised word that may be a name or just begin a sentence.
 START = "\u0004"
+#: Begins an anchor that is made of values, not of placeholders.
+VALUES = "\u0005"
 #: Letters of scripts without spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese); each counts as a word.
 UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
@@ -57,16 +59,21 @@ def template(words: Column) -> Column:
     return F.regexp_replace(measured, r"(?<![^ ])\d[\d.,]*(?= |$)", NUMBER)
 
 
-def anchor_templates(words: Column) -> list[Column]:
-    """The templates of all readings at little cost: numbers and units are replaced once, before names are."""
+def with_slots(words: Column) -> Column:
+    """The words with placeholders for numbers and units only: names still carry their marks."""
     units = "|".join(sorted(UNITS, key=len, reverse=True))
     measured = F.regexp_replace(words, r"(?<=\d )[" + NAME + START + "]?(?:" + units + r")(?= |$)", UNIT)
-    slots = F.regexp_replace(measured, r"(?<![^ ])\d[\d.,]*(?= |$)", NUMBER)
-    return [
+    return F.regexp_replace(measured, r"(?<![^ ])\d[\d.,]*(?= |$)", NUMBER)
+
+
+def anchor_templates(slots: Column) -> Column:
+    """The templates of all readings, from a text or a part of it :func:`with_slots`; without capitals there is one only."""
+    named = F.array(
         F.regexp_replace(slots, "[" + NAME + START + r"]\S*+", NAME),
         F.regexp_replace(F.translate(slots, START, ""), NAME + r"\S*+", NAME),
         F.translate(slots, START + NAME, ""),
-    ]
+    )
+    return F.when(slots.contains(NAME) | slots.contains(START), named).otherwise(F.array(slots))
 
 
 def windows(df: DataFrame, *keys: str) -> DataFrame:
@@ -120,24 +127,23 @@ def find_leaks(
     block = F.lit(r"(?:\S++ ){%d}\S++" % (WINDOW - 1))
     # Windows of names and numbers alone would hit any table, so there the values themselves are the anchor.
     values = F.lit(r"(?<![^ ])(?:[{0}\d]\S*+ ){{{1}}}[{0}\d]\S*+".format(NAME, WINDOW - 1))
-    slots_only = "(?:[{0}] ){{{1}}}[{0}]".format(NAME + NUMBER + UNIT, WINDOW - 1)
-    ways = anchor_templates(F.col("words"))
-    found = [F.regexp_extract_all(w, block, F.lit(0)) for w in ways]
-    in_tables = F.when(ways[0].rlike(slots_only), F.regexp_extract_all(readings(F.col("words"))[0], values, F.lit(0)))
-    blocks = F.array_distinct(F.concat(*found, F.coalesce(in_tables, F.array().cast("array<string>"))))
+    in_tables = F.transform(F.regexp_extract_all(readings(F.col("words"))[0], values, F.lit(0)), lambda v: F.concat(F.lit(VALUES), v))
+    anchored = F.when(F.startswith("block", F.lit(VALUES)), F.array(F.translate("block", VALUES, ""))).otherwise(anchor_templates(F.col("block")))
+    blocks = F.regexp_extract_all(with_slots(F.col("words")), block, F.lit(0))
     worded = F.exists("shape", lambda w: w.rlike(r"\p{L}"))
     anchors = asked.select(F.when(worded, F.col("hash")).otherwise(F.xxhash64(F.array_join("filled", " "))).alias("hash"))
     places = F.sequence(F.lit(1), F.size("shape") - WINDOW + 1)
     same_way = (
         marked.where(F.size(F.split("words", " ")) >= LEAST_WORDS)
-        .select(F.explode(F.array(*ways)).alias("shape")).select(F.split("shape", " ").alias("shape"))
+        .select(F.explode(anchor_templates(with_slots(F.col("words")))).alias("shape")).select(F.split("shape", " ").alias("shape"))
         .select("shape", F.explode(places).alias("place")).select(F.slice("shape", F.col("place"), WINDOW).alias("shape"))
     )
     anchors = anchors.union(same_way.where(worded).select(F.xxhash64(F.array_join("shape", " ")))).distinct()
     suspects = (
-        # An outer explode: a plain one makes Spark compute the blocks once more, to filter empty lists.
+        # Outer explodes: plain ones make Spark compute the blocks once more, to filter empty lists.
         rows.select("key", plain_words(F.col("text")).alias("words"))
-        .select("key", F.explode_outer(blocks).alias("block"))
+        .select("key", F.explode_outer(F.concat(blocks, in_tables)).alias("block"))
+        .select("key", F.explode_outer(anchored).alias("block"))
         .select("key", F.xxhash64("block").alias("hash"))
         .join(anchors, "hash", "left_semi")
         .select("key")
