@@ -5,6 +5,7 @@ from __future__ import annotations
 import html as markup
 import os
 import re
+import time
 from zlib import crc32
 
 import numpy as np
@@ -123,6 +124,23 @@ def test_boilerplate_of_unmarked_pages_goes_by_host(spark):
     assert html.extract_text(pages.limit(0)).count() == 0
 
 
+def test_an_article_in_a_sidebar_does_not_settle_a_page(spark):
+    around = "<div>Home News Sport Weather Contact us today</div><div>%s</div><aside><article>Read this as well</article></aside>"
+    own = ["Rain is due along the coast tonight", "The harbour bridge opens to traffic again", "A choir from the valley won first prize"]
+    rows = [(i, "http://a.example/%d" % i, around % text) for i, text in enumerate(own)]
+    got = html.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == dict(enumerate(own))
+
+
+def test_broken_pages_take_time_in_proportion_to_their_length():
+    n = 50_000
+    broken = ["<a" * n, '<a "' * n + ">", "<div class=ad>" * n, "<b>" * n + "</i>" * n, "<!-- > " * n]  # unclosed on purpose
+    start = time.perf_counter()
+    assert [html.page_blocks(page + "x")[0] for page in broken] == [[]] * 5
+    assert time.perf_counter() - start < 30
+    assert html.page_blocks("<article title=Don't>one</article> <p title='a > b'>two")[0] == ["one"]
+
+
 def test_versions_of_one_page_keep_their_text(spark):
     top = "<div>Home News Sport Weather Contact us today</div>"
     story = " ".join(f"made{i} up{i}" for i in range(20))
