@@ -19,12 +19,12 @@ def films_rented_together(rental: DataFrame, inventory: DataFrame, top: int = 5,
     """
     current = current_rentals(rental).where(F.col("customer_id") != shared_account)
     rented = current.join(inventory.select("inventory_id", "film_id"), "inventory_id").select("customer_id", "film_id").distinct()
-    renters = rented.groupBy("film_id").agg(F.count("*").alias("renters"))
+    rented = rented.join(rented.groupBy("film_id").agg(F.count("*").alias("renters")), "film_id")
 
-    one, two = (rented.select("customer_id", F.col("film_id").alias(name)) for name in ("one", "two"))
-    pairs = one.join(two, "customer_id").where("one < two").groupBy("one", "two").agg(F.count("*").alias("common"))
-    for name in ("one", "two"):
-        pairs = pairs.join(renters.select(F.col("film_id").alias(name), F.col("renters").alias(f"{name}_renters")), name)
+    one, two = (rented.select("customer_id", F.col("film_id").alias(name), F.col("renters").alias(f"{name}_renters")) for name in ("one", "two"))
+    # Few pairs repeat within one task, so they are dealt out before they are counted: tasks then follow the number of pairs.
+    pairs = one.join(two, "customer_id").where("one < two").drop("customer_id").repartition("one", "two")
+    pairs = pairs.groupBy(*pairs.columns).agg(F.count("*").alias("common"))
     affinity = F.col("common") / (F.col("one_renters") + F.col("two_renters") - F.col("common"))
     both_ways = F.explode(F.array(*[
         F.struct(F.col(film).alias("film_id"), F.col(other).alias("other_film_id")) for film, other in (("one", "two"), ("two", "one"))

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import inspect
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,6 +57,10 @@ def test_filters_and_pruning_reach_the_scan(spark, small):
     assert scan and all("High" not in s and "Volume" not in s for s in scan)
 
 
+def test_pairs_of_films_are_dealt_out_before_they_are_counted(spark, small):
+    assert re.search(r"hashpartitioning\(one#\d+L, two#\d+L, \d+\), REPARTITION_BY_COL", plan_text(rentals.films_rented_together(spark, small)))
+
+
 def test_only_the_fixed_category_table_is_broadcast_by_hint(spark, small):
     df = rentals.sales_by_category(spark, small)
     hinted = df._jdf.queryExecution().analyzed().toString()
