@@ -281,9 +281,12 @@ def erase_renters(spark: SparkSession, store: str, requests: DataFrame) -> DataF
 def run_late_return_risk(spark: SparkSession, rental: DataFrame, inventory: DataFrame, film: DataFrame, out_path: str) -> DataFrame:
     """Learn how likely rentals are to come back late, and score the open and the held-out ones.
 
-    Keeps the model and its error on the held-out rentals in ``<out>/run=<id>/model`` and ``/error``.
+    Keeps the model and its error on the held-out rentals in ``<out>/run=<id>/model`` and ``/error``, and the rentals with
+    what they are judged by in ``/cases``: learning and scoring read them many times.
     """
-    cases, folder = lateness.lateness_cases(rental, inventory, film), f"{out_path}/run={run_id()}"
+    folder = f"{out_path}/run={run_id()}"
+    lateness.lateness_cases(rental, inventory, film).write.parquet(f"{folder}/cases")
+    cases = spark.read.parquet(f"{folder}/cases")
     model = lateness.fit_lateness(cases)
     if model:
         model.save(f"{folder}/model")

@@ -129,3 +129,8 @@ def test_late_risk_is_close_to_shares_and_null_without_returns(spark, odd):
     assert plain.rentals == learned.rentals and learned.mean_squared_error <= 1.05 * plain.mean_squared_error + 0.001
     still_out = cases.where("late IS NULL")
     assert lateness.fit_lateness(still_out) is None and lateness.late_risk(still_out, None).where("late_risk IS NOT NULL").isEmpty()
+
+
+def test_late_risk_prepares_the_rentals_once(spark, odd, scratch):
+    scored = jobs.run_late_return_risk(spark, *(read_table(spark, odd, n) for n in ("rental", "inventory", "film")), f"{scratch}/risk")
+    assert scored.inputFiles() and all("/cases/" in path for path in scored.inputFiles())
