@@ -41,6 +41,20 @@ def test_nearest_places_equal_a_comparison_of_all_pairs(spark):
         assert got[key][1] == pytest.approx(distance, rel=1e-6) and got[key][0] == other
 
 
+def test_searches_reach_another_place_but_not_much_further(spark):
+    draw = random.Random(7)
+    spots = [tuple(draw.gauss(0, 1) for _ in "xyz") for _ in range(60)]
+    spots += [(1 + draw.uniform(0, 1e-4), draw.uniform(0, 1e-4), draw.uniform(0, 1e-4)) for _ in range(60)]
+    spots = [tuple(v / math.hypot(*at) for v in at) for at in spots]
+    df = spark.createDataFrame([(float(n), 0.0, *at) for n, at in enumerate(spots)], "latitude double, longitude double, x double, y double, z double")
+    got = {int(r.latitude): r.reach for r in places._reaches(df).collect()}
+    assert len(got) == places._reaches(df).count() == len(spots)
+    for n, at in enumerate(spots):
+        apart = sorted(math.dist(at, other) for m, other in enumerate(spots) if m != n)
+        assert any(got[n] == pytest.approx(d, rel=1e-6) for d in apart)
+    assert max(got[n] for n in range(60, 120)) < 2e-4
+
+
 def test_places_at_one_spot_are_at_distance_zero(spark):
     got = nearest(spark, [("a", 10.0, 180.0), ("b", 10.0, -180.0), ("c", 10.0, 180.0), ("d", 90.0, 5.0), ("e", 90.0, 7.0), ("f", -90.0, 0.0)])
     assert {k: v for k, v in got.items() if k != "f"} == {"a": ("c", 0.0), "b": ("a", 0.0), "c": ("a", 0.0), "d": ("e", 0.0), "e": ("d", 0.0)}
