@@ -1,24 +1,30 @@
 """The main text of web pages.
 
-Markup decides first: what stands in an article element is text, what stands in menus, headers,
-footers, sidebars, adverts, forms and the like is not.  On pages that mark no article, the remaining
-blocks are compared over all pages of their host: runs of words that several pages share are
-boilerplate and go, unique runs stay, and so does what copies of one page share.  For that, the suffixes of a host's pages are brought together by
-their first words, as in a suffix array that is sorted no deeper than the shortest run that counts.
+Every page is compared with the other pages of its host: runs of words that repeat there are boilerplate
+and go, unique runs stay, and so does what copies of one page share.  For that, the suffixes of a host's
+pages are brought together by their first words, as in a suffix array that is sorted no deeper than the
+shortest run that counts.
+
+Markup says what is compared and how often a run has to repeat.  Menus, headers, footers, sidebars, adverts,
+forms and the like are no text.  An article loses the runs that most pages of its host have, since articles
+also quote each other.  Where no article is marked, a run goes as soon as another page has it.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructField
 
-from tessera.llm.frames import add_columns, row_key, stored, utf8
+from tessera.llm.frames import add_columns, parts, row_key, stored, utf8
+from tessera.llm.passages import PACK_WORDS, from_planes, hashed_slices, near, planes
 from tessera.llm.urls import with_host_and_path
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+)*+)>|<[!?/][^>]*>", re.S)
@@ -44,6 +50,8 @@ ASIDE_WORDS = {"comment", "comments", "disqus", "promo", "related", "sponsor", "
 #: Elements that end an open element of their own kind, unless one of these stands between.
 SIBLINGS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table", "tr"}, "th": {"table", "tr"}, "option": {"select"}}
 SHARED_WORDS = 6
+#: Different pages that have to share a run before it can count as the site's own inside articles.
+SITE_PAGES = 5
 BREAK = "\u0001"
 
 
@@ -129,19 +137,115 @@ def page_blocks(page: str) -> tuple[list[str], list[str]]:
     return article, [text for text, within, _ in kept if not within]
 
 
+def run_hashes(text: bytes, width: int) -> np.ndarray:
+    """The hash of every run of ``width`` words, in the order of their first words."""
+    return np.concatenate([np.empty(0, np.uint64), *(hashes for _, hashes in hashed_slices(text.split(), width))])
+
+
+def run_tags(hashes: np.ndarray) -> np.ndarray:
+    """24 bits of each hash, sorted: enough to find candidates, which are then counted by their whole hashes."""
+    return np.unique((hashes >> np.uint64(40)).astype(np.uint32))
+
+
+def frequent_runs(found: dict[str, list[np.ndarray]]) -> pa.RecordBatch:
+    """For each host, the tags that more than half of these pages have, as steps from one to the next, and how many have them."""
+    rows = []
+    for host, pages in found.items():
+        tags, counts = np.unique(np.concatenate(pages), return_counts=True)
+        most = 2 * counts > len(pages)
+        steps = np.diff(tags[most], prepend=np.uint32(0))
+        rows.append((host, len(pages), planes(steps), planes(counts[most].astype(np.uint32))))
+    kinds = {"_host": pa.string(), "pages": pa.int64(), "tags": pa.binary(), "counts": pa.binary()}
+    return pa.RecordBatch.from_pydict({name: pa.array([r[i] for r in rows], kind) for i, (name, kind) in enumerate(kinds.items())})
+
+
+def likely_runs(table: pa.Table) -> pa.Table:
+    """The tags that more than half of a host's pages may have, from what is frequent in parts of them."""
+    rows = table.to_pydict()
+    pages, halves = sum(rows["pages"]), [n // 2 for n in rows["pages"]]
+    tags = np.concatenate([np.cumsum(from_planes(x, np.uint32), dtype=np.uint32) for x in rows["tags"]])
+    # Where a run isn't frequent, half of the pages may have it all the same.
+    above = np.concatenate([from_planes(x, np.uint32).astype(np.int64) - half for x, half in zip(rows["counts"], halves)])
+    tags, back = np.unique(tags, return_inverse=True)
+    tags = tags[2 * (np.bincount(back, above, len(tags)) + sum(halves)) > pages]
+    hosts = rows["_host"][:1] if len(tags) and pages >= SITE_PAGES else []
+    return pa.table({
+        "_host": pa.array(hosts, pa.string()), "pages": pa.array([pages] * len(hosts), pa.int64()),
+        "tags": pa.array([tags.tobytes()] * len(hosts), pa.binary()),
+    })
+
+
+def site_runs(articles: DataFrame, width: int) -> DataFrame:
+    """(_host, _runs): the runs that more than half of a host's ``articles`` have, at least ``SITE_PAGES`` different ones.
+
+    What more than half of all pages have, more than half have in some part of them.  So each task first looks
+    for frequent runs among its own pages, and only these are then counted over all pages.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = defaultdict(list), 0
+        for batch in parts(batches):
+            for host, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
+                found[host].append(run_tags(run_hashes(text, width)))
+                size += len(found[host][-1]) + 1
+            if size >= PACK_WORDS:
+                yield frequent_runs(found)
+                found, size = defaultdict(list), 0
+        yield frequent_runs(found)
+
+    def matches(batch: pa.RecordBatch) -> list[pa.Array]:
+        runs = []
+        for text, tags in zip(utf8(batch.column("text")), batch.column("tags")):
+            hashes = np.unique(run_hashes(text, width))
+            runs.append(hashes[np.isin(hashes >> np.uint64(40), np.frombuffer(tags.as_py(), np.uint32))].view(np.int64))
+        return [pa.array(runs, pa.list_(pa.int64()))]
+
+    frequent = articles.select("_host", "text").mapInArrow(search, "_host string, pages long, tags binary, counts binary")
+    likely = stored(frequent.groupBy("_host").applyInArrow(likely_runs, "_host string, pages long, tags binary"), "site-runs")
+    joined = articles.select("_host", "text", F.xxhash64("text").alias("page")).join(likely, "_host")
+    held = add_columns(joined, [StructField("runs", ArrayType(LongType()))], matches, drop=("text", "tags"))
+    return (
+        held.select("_host", "pages", "page", F.explode("runs").alias("run"))
+        .groupBy("_host", "pages", "run").agg(F.count("*").alias("n"), F.count_distinct("page").alias("different"))
+        .where((2 * F.col("n") > F.col("pages")) & (F.col("different") >= SITE_PAGES))
+        .groupBy("_host").agg(F.collect_list("run").alias("_runs"))
+    )
+
+
+def without_site_runs(articles: DataFrame, width: int) -> DataFrame:
+    """``articles`` without the runs that most pages of their host have, unless these are more than half of the article."""
+    joined = articles.join(stored(site_runs(articles, width), "site-texts"), "_host", "left")
+
+    def own(batch: pa.RecordBatch) -> list[pa.Array]:
+        texts = []
+        for text, runs in zip(utf8(batch.column("text")), batch.column("_runs")):
+            if runs.is_valid:
+                words = text.split()
+                shared = np.isin(run_hashes(text, width).view(np.int64), runs.values.to_numpy())
+                kept = np.flatnonzero(~near(np.flatnonzero(shared).astype(np.uint32).tobytes(), len(words), 0, width - 1))
+                text = b" ".join([words[i] for i in kept.tolist()]) if 2 * len(kept) >= len(words) else text
+            texts.append(text)
+        return [pa.array(texts, pa.binary()).cast(pa.string())]
+
+    return add_columns(joined, [StructField("text", StringType())], own, drop=("_runs",))
+
+
 def extract_text(pages: DataFrame, url: str = "url", html: str = "html", shared_words: int = SHARED_WORDS) -> DataFrame:
     """``pages`` with the main ``text`` of each page in place of its ``html``.
 
     Character references are decoded, white space inside a block becomes one space, and the blocks are
-    joined in page order by one space.  A page with an article outside its surroundings gives that text whole; on any other
-    page, runs of ``shared_words`` or more words that another page of the host also has are left out.
+    joined in page order by one space.  A page with an article outside its surroundings gives that text, without runs of
+    ``shared_words`` or more words that more than half of the host's articles have, ``SITE_PAGES`` different ones at least;
+    an article that would lose more than half of its words stays whole.  On any other page, runs of ``shared_words`` or
+    more words that another such page of the host also has are left out.
     A null or empty page gives an empty text.  Pages with a null url are compared with each other.
     Pages of equal content count as one.  Runs that the same pages share are kept if they make up half
     of each of these pages and four fifths of one: such pages are versions of one page.  An input column named ``text`` is replaced.
     """
     pages = pages.drop("text") if html != "text" else pages
     columns = [c for c in pages.columns if c != html]
-    keyed = pages.withColumn("_key", row_key(F.col(url), F.col(html)))
+    named = with_host_and_path(pages.select(F.struct("*").alias("row"), F.col(url).alias("url")), "url")
+    keyed = named.select("row.*", F.col("host").alias("_host")).withColumn("_key", row_key(F.col(url), F.col(html)))
     column = keyed.columns.index(html)
     fields = [StructField("text", StringType()), StructField("_open", BooleanType())]
 
@@ -153,11 +257,11 @@ def extract_text(pages: DataFrame, url: str = "url", html: str = "html", shared_
             texts.append(" ".join(article) if article else "".join(f"{block} {BREAK} " for block in other))
         return [pa.array(texts, pa.string()), pa.array(undecided, pa.bool_())]
 
-    # Written once, since the pages without an article are compared in several steps.
+    # Written once, since the pages are compared in several steps.
     parsed = stored(add_columns(keyed, fields, parse, drop=(html,)), "pages")
-    settled, open_pages = parsed.where("NOT _open"), parsed.where("_open")
+    settled, open_pages = without_site_runs(parsed.where("NOT _open"), shared_words), parsed.where("_open")
 
-    streams = with_host_and_path(open_pages.select("_key", F.col(url).alias("url"), "text").distinct(), "url")
+    streams = open_pages.select("_key", F.col("_host").alias("host"), "text").distinct()
     streams = streams.withColumn("page", F.xxhash64("host", "text"))
     words = streams.select("host", "page", "text").distinct().select("host", "page", F.split(F.trim("text"), " ").alias("words"))
     places = F.sequence(F.lit(1), F.size("words") - shared_words + 1)

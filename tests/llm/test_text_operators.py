@@ -155,6 +155,21 @@ def test_versions_of_one_page_keep_their_text(spark):
     assert got == {1: story, 2: story, 3: tale, 4: f"{tale} Printed today", 5: ""}
 
 
+def test_articles_lose_what_most_pages_of_their_host_have(spark):
+    call = "Get our made up letter every Monday and Thursday"  # invented, as are the stories
+    story = {i: " ".join(f"word{i}x{n}" for n in range(20)) for i in range(40)}
+    quote = "as the mayor said on that cold evening"
+    page = "<nav>Home</nav><article><p>%s</p><div>%s</div><p>%s</p></article>"
+    rows = [(i, f"http://a.x/{i}", page % (story[i], call if i % 4 else "", quote if i % 3 == 0 else "End")) for i in range(24)]
+    rows += [(i, f"http://b.x/{i}", page % (story[i], call, "End")) for i in range(24, 28)]  # too few pages to tell
+    rows += [(i, f"http://c.x/?ref={i}", page % (story[30], call, f"Copy {i}")) for i in range(30, 38)]  # versions of one page
+    want = {i: f"{story[i]} {quote if i % 3 == 0 else 'End'}" for i in range(24)}
+    want |= {i: f"{story[i]} {call} End" for i in range(24, 28)} | {i: f"{story[30]} {call} Copy {i}" for i in range(30, 38)}
+    for tasks in (1, 7, 36):
+        pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(tasks)
+        assert {r.page_id: r.text for r in html.extract_text(pages).collect()} == want
+
+
 def test_page_texts_are_whole_articles(spark):
     pages = {r.page_id: r.html for r in spark.read.parquet(folder("odd/pages.parquet")).collect()}
     for row in queries.page_texts(spark, folder("odd")).collect():
